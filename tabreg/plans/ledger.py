@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabreg.operators import trials
+from tabreg.operators import surrogate, trials
 from tabreg.session import work_path
 from tabreg.sources import trial_logs as logs
 from tabreg.sources.ledger import TrialLedger, ledger_view, read_trials as read_experiment
@@ -104,3 +104,38 @@ def merge_group_masks(spark: SparkSession, folder: str) -> DataFrame:
     return logs.merge_group_masks_of_logs(trial_logs(spark, folder))
 
 
+
+
+def surrogate_ridge(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
+    """Ridge surrogate weights and intercept per experiment."""
+    return surrogate.surrogate_weights(trial_ledger(spark, folder), alpha)
+
+
+def surrogate_ols(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum-norm least-squares surrogate weights per experiment."""
+    return surrogate.surrogate_weights(trial_ledger(spark, folder), None)
+
+
+def surrogate_loo_mse(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
+    """Leave-one-out error of the ridge surrogate against the variance of CV errors."""
+    return surrogate.surrogate_loo_mse(trial_ledger(spark, folder), alpha)
+
+
+def rank_features(spark: SparkSession, folder: str, alpha: float = 0.01) -> DataFrame:
+    """Features ordered by surrogate weight, most error-reducing first."""
+    return surrogate.rank_features(trial_ledger(spark, folder), alpha)
+
+
+def best_k_features(spark: SparkSession, folder: str, k: int = 117) -> DataFrame:
+    """The k features the surrogate ranks best, per experiment."""
+    return surrogate.proposal_frame(trial_ledger(spark, folder), "best", k)
+
+
+def worst_k_features(spark: SparkSession, folder: str, k: int = 117) -> DataFrame:
+    """The last k features of the surrogate ranking, per experiment."""
+    return surrogate.proposal_frame(trial_ledger(spark, folder), "worst", k)
+
+
+def surrogate_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted error of the best and worst proposals, and whether each was tried."""
+    return surrogate.surrogate_predict(trial_ledger(spark, folder))
