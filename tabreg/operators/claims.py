@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.spec import CLAIMS, TableSpec
@@ -12,14 +12,20 @@ def distinct_claims(df: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
     """One row per claim id.
 
     Rows sharing an id are exact copies, so any one of them stands for the claim. The
-    aggregate is partial on the map side, so a hot id is reduced before the shuffle.
+    first row per id is kept with ``row_number() = 1``, which Spark plans as a partial
+    group limit before the shuffle and a final one after it: a hot id is cut to one row
+    per task before any data moves, and only the columns used later are read. Unlike a
+    ``first()`` per column, the cost does not grow with the width of the row.
     """
-    return df.dropDuplicates([spec.id])
+    w = Window.partitionBy(spec.id).orderBy(spec.id)
+    return df.withColumn("__copy", F.row_number().over(w)).where(
+        F.col("__copy") == 1).drop("__copy")
 
 
 def labelled(df: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
-    """Distinct claims whose label is known."""
-    return distinct_claims(df, spec).where(F.col(spec.label).isNotNull())
+    """Distinct claims whose label is known (copies share their label, so the filter
+    runs first and is pushed into the scan)."""
+    return distinct_claims(df.where(F.col(spec.label).isNotNull()), spec)
 
 
 def cats_array(spec: TableSpec = CLAIMS) -> Column:
