@@ -95,42 +95,56 @@ def align_score_schema(score: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
         F.lit(0.0).alias("loss"))
 
 
-def minmax_scale(vectors: DataFrame, width: int, col: str = "features") -> DataFrame:
-    """Scale each slot by its minimum and maximum over all rows, ignoring NaN.
+def minmax_ranges(vectors: DataFrame, width: int, col: str = "features") -> list[tuple]:
+    """(min, max) of every slot over all rows, ignoring NaN; one aggregate for all slots."""
+    slot = [F.col(col)[i] for i in range(width)]
+    valid = [F.when(~F.isnan(x), x) for x in slot]
+    r = vectors.agg(*[F.min(v).alias(f"lo{i}") for i, v in enumerate(valid)],
+                    *[F.max(v).alias(f"hi{i}") for i, v in enumerate(valid)]).first()
+    return [(r[f"lo{i}"], r[f"hi{i}"]) for i in range(width)]
+
 
-    A constant slot scales to 0.5; NaN stays NaN. One aggregate gives every slot's range.
+def apply_minmax(vectors: DataFrame, ranges: list[tuple], col: str = "features",
+                 out: str = "scaled") -> DataFrame:
+    """(x - min) / (max - min) per slot; a constant slot gives 0.5 and NaN stays NaN.
+
+    Values outside the fitted range are not clipped.
     """
-    flat = vectors.select("id", *[F.col(col)[i].alias(f"s{i}") for i in range(width)])
-    valid = [F.when(~F.isnan(f"s{i}"), F.col(f"s{i}")) for i in range(width)]
-    ranges = flat.agg(*[F.min(v).alias(f"lo{i}") for i, v in enumerate(valid)],
-                      *[F.max(v).alias(f"hi{i}") for i, v in enumerate(valid)]).first()
     scaled = []
-    for i in range(width):
-        lo, hi = ranges[f"lo{i}"], ranges[f"hi{i}"]
-        x = F.col(f"s{i}")
+    for i, (lo, hi) in enumerate(ranges):
+        x = F.col(col)[i]
         if lo is None or hi is None or hi == lo:
-            s = F.when(F.isnan(x), x).otherwise(F.lit(0.5))
+            scaled.append(F.when(F.isnan(x), x).otherwise(F.lit(0.5)))
         else:
-            s = (x - F.lit(lo)) / F.lit(hi - lo)
-        scaled.append(s)
-    return flat.select("id", F.array(*scaled).alias("scaled"))
+            scaled.append((x - F.lit(lo)) / F.lit(hi - lo))
+    return vectors.select("id", F.array(*scaled).alias(out))
 
 
-def index_vector(train: DataFrame, max_categories: int = 20, spec: TableSpec = CLAIMS
-                 ) -> DataFrame:
-    """(slot, value, code) for code slots with at most ``max_categories`` distinct codes.
+def minmax_scale(vectors: DataFrame, width: int, col: str = "features") -> DataFrame:
+    """Scale each slot by its minimum and maximum over the same rows."""
+    return apply_minmax(vectors, minmax_ranges(vectors, width, col), col)
+
 
-    Values are re-coded in ascending order with value 0 always given code 0.
+def index_slots(vectors: DataFrame, width: int, max_categories: int, col: str = "features"
+                ) -> DataFrame:
+    """(slot, value, code) for slots with at most ``max_categories`` distinct values.
+
+    A categorical slot's values are coded in ascending order, except that 0 always gets
+    code 0. The long form is reduced to distinct (slot, value) pairs by a partial
+    aggregate before any window runs, so each window holds one slot's distinct values.
     """
-    labels = learn_labels(train, spec, ALPHABETICAL)
-    codes = train.select(*[encode_column(F.col(c), lab).alias(f"slot{j}")
-                           for j, (c, lab) in enumerate(zip(spec.categorical, labels))])
-    long = codes.unpivot([], [f"slot{j}" for j in range(spec.n_cat)], "slot", "value")
-    distinct = long.distinct().select(
-        F.regexp_extract("slot", r"(\d+)", 1).cast("int").alias("slot"),
-        F.col("value").cast("double").alias("value"))
+    long = vectors.select(F.posexplode(F.slice(F.col(col), 1, width)).alias("slot", "value"))
+    distinct = long.select(F.col("slot").cast("int"), F.col("value").cast("double")).distinct()
     counts = Window.partitionBy("slot")
     order = Window.partitionBy("slot").orderBy((F.col("value") != 0).cast("int"), "value")
     return (distinct.withColumn("m", F.count(F.lit(1)).over(counts))
             .where(F.col("m") <= max_categories)
             .select("slot", "value", (F.row_number().over(order) - 1).cast("int").alias("code")))
+
+
+def index_vector(train: DataFrame, max_categories: int = 20, spec: TableSpec = CLAIMS
+                 ) -> DataFrame:
+    """Slot indexing of the category-code slots of the labelled claims."""
+    labels = learn_labels(train, spec, ALPHABETICAL)
+    codes = train.select(F.array(*code_columns(labels, spec)).alias("features"))
+    return index_slots(codes, spec.n_cat, max_categories)

@@ -39,7 +39,8 @@ class TableSpec:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return (self.id,) + self.categorical + self.continuous + (self.label,)
+        label = (self.label,) if self.label else ()
+        return (self.id,) + self.categorical + self.continuous + label
 
     @property
     def header(self) -> str:
