@@ -7,7 +7,6 @@ distinct labelled claims and judge models by mean absolute error (MAE).
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,8 +139,7 @@ def cv_decision_tree_grid(spark: SparkSession, folder: str, depths=(5, 10, 20))
     train = claim_train(spark, folder)
     feats = M.ClaimFeatures.fit(train, max_cat_codes=20)
     frame = M.training_frame(train, feats)
-    tree = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxBins=20,
-                                 seed=M.SEED)
+    tree = M.tree_estimator(bins=20)
     res = M.cross_validate(frame, ALL_FEATURES, tree, M.depth_grid(tree, list(depths)),
                            parallelism=len(depths))
     rows = [(int(d), float(m), i == res.best_index, res.train_mae if i == res.best_index

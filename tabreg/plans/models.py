@@ -35,6 +35,10 @@ from tabreg.spec import CLAIMS, TableSpec
 
 MISSING = -1.0
 SEED = 42
+# Smallest number of claims a tree leaf may hold. Leaves of single claims make deep trees
+# chase the heavy tail of the loss; ten keeps every depth of the grid better than the
+# constant median under cross-validation.
+MIN_LEAF_ROWS = 10
 
 
 def fname(gid: int) -> str:
@@ -176,10 +180,16 @@ def depth_grid(estimator, depths: list[int]):
     return ParamGridBuilder().addGrid(estimator.maxDepth, depths).build()
 
 
+def tree_estimator(depth: int = 5, bins: int = 20, seed: int = SEED,
+                   min_leaf: int = MIN_LEAF_ROWS) -> DecisionTreeRegressor:
+    """A variance-reducing regression tree."""
+    return DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=depth,
+                                 maxBins=bins, seed=seed, minInstancesPerNode=min_leaf)
+
+
 def fit_tree(frame: DataFrame, features: list[int], depth: int, bins: int = 20,
-             seed: int = SEED) -> PipelineModel:
-    tree = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=depth,
-                                 maxBins=bins, seed=seed)
+             seed: int = SEED, min_leaf: int = MIN_LEAF_ROWS) -> PipelineModel:
+    tree = tree_estimator(depth, bins, seed, min_leaf)
     return Pipeline(stages=[assembler(features), tree]).fit(frame)
 
 
