@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.hashing import seeded_hash
@@ -129,42 +129,62 @@ def approx_loss_quantiles(train: DataFrame, spec: TableSpec = CLAIMS,
         F.col("loss").cast("double").alias("loss"))
 
 
-def _row_struct(df: DataFrame, spec: TableSpec) -> F.Column:
-    return F.struct(*[F.col(c) for c in df.columns if c != spec.id])
+def row_fingerprints(df: DataFrame, spec: TableSpec = CLAIMS) -> list[Column]:
+    """Two independent hashes (xxHash64 and Murmur3) of every column but the id.
+
+    Spark's row hashes skip null values, so a mask of which columns are null is hashed
+    too. Copies of a row always agree; two different rows agree on both hashes with
+    probability about 2^-96. Per-id comparisons then shuffle two numbers per row, not the
+    whole row.
+    """
+    cols = [c for c in df.columns if c != spec.id]
+    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0"))
+                      for c in cols])
+    return [F.xxhash64(mask, *[F.col(c) for c in cols]),
+            F.hash(mask, *[F.col(c) for c in cols]).cast("bigint")]
+
+
+def _copies_per_id(df: DataFrame, spec: TableSpec, extra: dict | None = None) -> DataFrame:
+    """(id, copies, agree[, extra flags]): whether all rows of an id are equal."""
+    h1, h2 = row_fingerprints(df, spec)
+    rows = df.select(spec.id, h1.alias("h1"), h2.alias("h2"),
+                     *[F.coalesce(v, F.lit(False)).cast("int").alias(k)
+                       for k, v in (extra or {}).items()])
+    per_id = rows.groupBy(spec.id).agg(
+        F.count(F.lit(1)).alias("copies"),
+        ((F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2"))).alias("agree"),
+        *[F.max(k).alias(k) for k in (extra or {})])
+    return per_id
 
 
 def validate_claim_rows(tables: dict[str, DataFrame], spec: TableSpec = CLAIMS,
                         fail_on_conflict: bool = True) -> DataFrame:
     """Violations per (table, rule), counted as distinct ids; zero counts included.
 
-    One aggregate per table grouped by id computes every rule. With ``fail_on_conflict``
-    the result raises when evaluated if any id has copies that differ.
+    One aggregate per table, grouped by id, computes every rule from per-row flags and
+    row fingerprints. With ``fail_on_conflict`` the result raises when evaluated if any
+    id has copies that differ.
     """
     parts = []
     for name, df in tables.items():
         cats_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.categorical])
         conts_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.continuous])
         out_range = reduce(lambda a, b: a | b,
-                           [(F.col(c) < 0) | (F.col(c) > 1) for c in spec.continuous])
-        has_label = spec.label in df.columns
+                           [F.coalesce((F.col(c) < 0) | (F.col(c) > 1), F.lit(False))
+                            for c in spec.continuous])
         flags = {
             "null_category": cats_null,
             "null_continuous": conts_null,
-            "continuous_out_of_range": F.coalesce(out_range, F.lit(False)),
+            "continuous_out_of_range": out_range,
         }
-        if has_label:
+        if spec.label in df.columns:
             flags["null_loss"] = F.col(spec.label).isNull()
             flags["nonpositive_loss"] = F.col(spec.label) <= 0
-        per_id = df.groupBy(spec.id).agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min(_row_struct(df, spec)).alias("lo"),
-            F.max(_row_struct(df, spec)).alias("hi"),
-            *[F.max(F.coalesce(v, F.lit(False)).cast("int")).alias(k) for k, v in flags.items()],
-        )
+        per_id = _copies_per_id(df, spec, flags)
         rules = ["repeated_id", "conflicting_id"] + list(flags)
         totals = per_id.agg(
             F.count(F.when(F.col("copies") > 1, 1)).alias("repeated_id"),
-            F.count(F.when(~F.col("lo").eqNullSafe(F.col("hi")), 1)).alias("conflicting_id"),
+            F.count(F.when(~F.col("agree"), 1)).alias("conflicting_id"),
             *[F.sum(k).alias(k) for k in flags],
         )
         long = totals.select(F.explode(F.array(*[
@@ -184,24 +204,14 @@ def validate_claim_rows(tables: dict[str, DataFrame], spec: TableSpec = CLAIMS,
 def dedupe_claims(train: DataFrame, spec: TableSpec = CLAIMS) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): one packed row per id whose copies all agree; ids that disagree.
 
-    Copies are compared with min and max of the whole row, one partial aggregate per id.
+    Ids are judged by row fingerprints (a narrow aggregate); the clean rows come from the
+    one-row-per-id reduction without the quarantined ids.
     """
-    per_id = train.groupBy(spec.id).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(_row_struct(train, spec)).alias("lo"),
-        F.max(_row_struct(train, spec)).alias("hi"),
-    )
-    agree = F.col("lo").eqNullSafe(F.col("hi"))
-    fields = [c for c in train.columns if c != spec.id]
-    clean = per_id.where(agree).select(
-        F.col(spec.id).cast("bigint").alias("id"),
-        F.array(*[F.col("lo")[c] for c in spec.categorical]).alias("cats"),
-        F.array(*[F.col("lo")[c].cast("double") for c in spec.continuous]).alias("conts"),
-        (F.col("lo")[spec.label].cast("double") if spec.label in fields
-         else F.lit(None).cast("double")).alias("loss"),
-    )
-    quarantine = per_id.where(~agree).select(
+    per_id = _copies_per_id(train, spec)
+    quarantine = per_id.where(~F.col("agree")).select(
         F.col(spec.id).cast("bigint").alias("id"), F.col("copies").cast("bigint"))
+    clean = packed(distinct_claims(train, spec).join(
+        quarantine.select(F.col("id").alias(spec.id)), spec.id, "left_anti"), spec)
     return clean, quarantine
 
 

@@ -170,3 +170,21 @@ def test_hash_matches_python(spark):
     from tabreg.functions.hashing import seeded_hash, seeded_hash_py
     (row,) = spark.range(1).select(seeded_hash(7, F.lit(12)).alias("h")).collect()
     assert row.h == seeded_hash_py(7, 12)
+
+
+def test_conflicting_copies_are_found_even_when_nulls_shift(spark):
+    from tabreg.operators import profile as P
+    spec = TableSpec(id="id", categorical=("a", "b"), continuous=("x",), label="loss")
+    rows = [(1, "A", None, 0.5, 10.0), (1, None, "A", 0.5, 10.0),
+            (2, "A", "B", None, 3.0), (2, "A", "B", None, 3.0), (3, "C", "D", 2.0, -1.0)]
+    df = spark.createDataFrame(rows, "id bigint, a string, b string, x double, loss double")
+    got = {r.rule: r.violations
+           for r in P.validate_claim_rows({"t": df}, spec, fail_on_conflict=False).collect()}
+    assert got == {"repeated_id": 2, "conflicting_id": 1, "null_category": 1,
+                   "null_continuous": 1, "continuous_out_of_range": 1, "null_loss": 0,
+                   "nonpositive_loss": 1}
+    clean, quarantine = P.dedupe_claims(df, spec)
+    assert sorted(r.id for r in clean.collect()) == [2, 3]
+    assert [(r.id, r.copies) for r in quarantine.collect()] == [(1, 2)]
+    with pytest.raises(Exception):
+        P.validate_claim_rows({"t": df}, spec).collect()
