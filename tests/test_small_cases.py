@@ -188,3 +188,17 @@ def test_conflicting_copies_are_found_even_when_nulls_shift(spark):
     assert [(r.id, r.copies) for r in quarantine.collect()] == [(1, 2)]
     with pytest.raises(Exception):
         P.validate_claim_rows({"t": df}, spec).collect()
+
+
+def test_join_encoder_equals_lookup_maps(spark):
+    from tabreg.operators.vocabulary import encode_by_join, encode_column
+    spec = TableSpec(id="id", categorical=("c",), continuous=(), label="")
+    train = _values(spark, ["B", "B", "AA", None, "A"])
+    vocab = vocabulary(train, spec, with_counts=False)
+    (labels,) = collect_labels(vocab, ["c"])
+    target = _values(spark, ["Z", "AA", None, "B"])
+    a = {r.id: r.c_code for r in encode_by_join(target, vocab, spec).collect()}
+    b = {r.id: r.k for r in target.select("id", encode_column(F.col("c"), labels).alias("k"))
+         .collect()}
+    # null reads as the empty string, the first value in string order
+    assert a == b == {0: 0, 1: 2, 2: 0, 3: 3}
