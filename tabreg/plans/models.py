@@ -8,8 +8,8 @@ value, so trees can route it on its own.
 
 Fits use ``pyspark.ml`` learners. Rows are laid out deterministically (hash partitioned
 by id, sorted within partitions) before seeded fits, so the same seed and input give the
-same model on any cluster. Folds are ``h(3, id) mod k`` and passed to ``CrossValidator``
-as its fold column, so every model and subset sees the same folds.
+same model on any cluster. Folds are ``h(3, id) mod k``, a column of the frame,
+so every model and subset sees the same folds.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -160,22 +160,37 @@ class CVResult:
 
 
 def cross_validate(frame: DataFrame, features: list[int], estimator, grid=None,
-                   folds: int = 3, parallelism: int = 1) -> CVResult:
+                   folds: int = 3, parallelism: int = 4) -> CVResult:
     """k-fold CV on the frame's fold column; the lowest mean fold MAE is refit on all rows.
 
-    cv_mae is the unweighted mean of the fold MAEs, as ``avgMetrics`` gives it.
+    cv_mae is the unweighted mean of the fold MAEs (as ``CrossValidator.avgMetrics``).
+    Fold fits, and with a single setting the final refit, are submitted concurrently from
+    a small thread pool: each fit is a chain of short Spark jobs, and overlapping them
+    keeps the executors busy while the driver chooses splits. Folds are filters of the
+    same laid-out frame, so the models equal those of fitting one fold at a time.
     """
     if not features:
         raise ValueError("a feature subset must not be empty")
     pipe = Pipeline(stages=[assembler(features), estimator])
-    maps = grid if grid else [{}]
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps,
-                        evaluator=RegressionEvaluator(labelCol="label", metricName="mae"),
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=SEED)
-    model = cv.fit(frame)
-    metrics = [float(m) for m in model.avgMetrics]
-    best = int(np.argmin(metrics))
-    fitted = model.bestModel
+    maps = list(grid) if grid else [{}]
+    evaluator = RegressionEvaluator(labelCol="label", metricName="mae")
+
+    def fold_mae(task):
+        i, f = task
+        model = pipe.fit(frame.where(F.col("fold") != f), maps[i])
+        return i, evaluator.evaluate(model.transform(frame.where(F.col("fold") == f)))
+
+    tasks = [(i, f) for i in range(len(maps)) for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        pending = [pool.submit(fold_mae, t) for t in tasks]
+        early = pool.submit(pipe.fit, frame, maps[0]) if len(maps) == 1 else None
+        scores: dict[int, list[float]] = {}
+        for fut in pending:
+            i, m = fut.result()
+            scores.setdefault(i, []).append(m)
+        metrics = [float(np.mean(scores[i])) for i in range(len(maps))]
+        best = int(np.argmin(metrics))
+        fitted = early.result() if early is not None else pipe.fit(frame, maps[best])
     return CVResult(metrics, best, fitted, mae(fitted.transform(frame)))
 
 
