@@ -202,3 +202,29 @@ def test_join_encoder_equals_lookup_maps(spark):
          .collect()}
     # null reads as the empty string, the first value in string order
     assert a == b == {0: 0, 1: 2, 2: 0, 3: 3}
+
+
+def test_delimited_files_round_trip(spark, scratch):
+    from tabreg.spec import claims_spec
+    spec = claims_spec(n_cat=3, n_cont=2)
+    unlabelled = TableSpec(id="id", categorical=spec.categorical, continuous=spec.continuous,
+                           label="", sep=",")
+    rows = ["1;A;;C;0.5;1e-3;10.5", "2;B;B;C;;0.25;", "3;x;y;z;0.1;0.2;3"]
+    path = f"{scratch}/train"
+    import os
+    os.makedirs(path)
+    with open(f"{path}/part1.csv", "w") as f:
+        f.write(spec.header + "\n" + "\n".join(rows[:2]) + "\n" + spec.header + "\n")
+    with open(f"{path}/part2.csv", "w") as f:
+        f.write(spec.header + "\r\n" + rows[2] + "\r\n" + "4;A;B\r\n")
+    got = {r.id: (r.cats, r.conts, r.loss)
+           for r in delivery.read_claims(spark, path, spec).collect()}
+    assert got == {1: (["A", None, "C"], [0.5, 0.001], 10.5),
+                   2: (["B", "B", "C"], [None, 0.25], None),
+                   3: (["x", "y", "z"], [0.1, 0.2], 3.0)}
+    spath = f"{scratch}/score"
+    os.makedirs(spath)
+    with open(f"{spath}/s.csv", "w") as f:
+        f.write(unlabelled.header + "\n9,A,B,C,0.5,0.5\n")
+    (row,) = delivery.read_claims(spark, spath, unlabelled).collect()
+    assert (row.id, row.cats, row.conts) == (9, ["A", "B", "C"], [0.5, 0.5])
