@@ -10,8 +10,8 @@ from tabreg.sources import trial_logs as logs
 from tabreg.sources.ledger import TrialLedger, ledger_view, read_trials as read_experiment
 from tabreg.sources.tables import trial_ledger, trial_logs
 
-# The experiment the original study searched most: forests of 4 trees of depth 14 on
-# subsets of 117 features.
+# The default search experiment: forests of 4 trees of depth 14 on subsets of 117
+# features.
 MAIN_EXPERIMENT = "rf_d14_t4_keep117"
 
 

@@ -20,9 +20,9 @@ from tabreg.sources.tables import claim_score, claim_train
 from tabreg.spec import CLAIMS
 
 ALL_FEATURES = list(range(CLAIMS.width))
-# The forest the original study used to score its submissions.
+# The default scoring forest.
 SCORING_FOREST = M.ForestSettings(num_trees=4, max_depth=14, max_bins=300, subsampling=0.9)
-# Its main cross-validation setting on grouped code and bucketed continuous vectors.
+# The default cross-validation forest on grouped code and bucketed continuous vectors.
 GROUPED_FOREST = M.ForestSettings(num_trees=5, max_depth=9, max_bins=300, subsampling=0.9)
 
 

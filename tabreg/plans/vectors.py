@@ -12,7 +12,7 @@ from tabreg.operators.transformers import ColumnTransformer, FittedTransformer,
 from tabreg.sources.tables import claim_score, claim_train
 from tabreg.spec import CLAIMS
 
-# Categorical columns (numbered from 1) the original study left out by hand.
+# Categorical columns (numbered from 1) left out of the default search pool.
 EXCLUDED_COLUMNS = [2, 3, 4, 5, 6, 7, 8, 96]
 # Positions used to show slicing: the last categorical code, the first code and cont5.
 EXAMPLE_SLICE = [115, 0, 120]

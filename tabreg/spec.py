@@ -72,7 +72,7 @@ def claims_spec(n_cat: int = 116, n_cont: int = 14) -> TableSpec:
     """The claim table layout: id, cat1..catN, cont1..contM, loss.
 
     cat2..cat8 and cat96 (global ids 1..7 and 95) are left out of the default search pool,
-    as in the original feature-subset study.
+    as the default search pool does.
     """
     excluded = tuple(i for i in (1, 2, 3, 4, 5, 6, 7, 95) if i < n_cat)
     return TableSpec(
