@@ -191,3 +191,16 @@ def cv_grouped_forest(spark: SparkSession, folder: str,
     res = M.cross_validate(frame, ALL_FEATURES, settings.estimator())
     return spark.createDataFrame([(res.cv_mae[0], res.train_mae)],
                                  "cv_mae double, train_mae double")
+
+
+def forest_feature_importance(spark: SparkSession, folder: str,
+                              settings: M.ForestSettings = SCORING_FOREST) -> DataFrame:
+    """Which claim columns the scoring forest relies on: each feature's share of the
+    forest's total variance reduction (summing to 1), ranked from the largest."""
+    model = fit_scoring_model(claim_train(spark, folder), settings)
+    weights = model.stages[-1].featureImportances.toArray()
+    order = sorted(range(len(weights)), key=lambda i: (-weights[i], i))
+    rank = {i: r for r, i in enumerate(order, start=1)}
+    rows = [(i, CLAIMS.feature_name(i), float(weights[i]), rank[i]) for i in range(len(weights))]
+    return spark.createDataFrame(
+        rows, "feature int, column_name string, importance double, rank int")

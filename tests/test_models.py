@@ -138,3 +138,12 @@ def test_layout_does_not_change_folds(spark, sf):
     a = feats.frame(labelled(train)).select("id", "fold")
     b = feats.frame(labelled(train.repartition(7))).select("id", "fold")
     assert a.exceptAll(b).count() == 0
+
+
+def test_feature_importances_form_a_ranking(spark, sf):
+    rows = modelling.forest_feature_importance(spark, sf).collect()
+    assert len(rows) == 130 and sorted(r.rank for r in rows) == list(range(1, 131))
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
+    by_rank = sorted(rows, key=lambda r: r.rank)
+    assert all(a.importance >= b.importance for a, b in zip(by_rank, by_rank[1:]))
+    assert by_rank[0].importance > 0
