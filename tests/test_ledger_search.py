@@ -152,3 +152,22 @@ def test_surrogate_statistics_are_exact_on_one_experiment(spark):
     for i in range(9):
         x[i, [i % 3, 3 + i % 2]] = 1
     assert st.n == 9 and np.allclose(st.sxx, x.T @ x)
+
+
+def test_many_experiments_fit_in_several_passes(spark):
+    rng = np.random.default_rng(1)
+    rows = []
+    for e in range(7):
+        for t in range(12):
+            feats = sorted(int(i) for i in rng.choice(6, 3, replace=False))
+            rows.append((f"e{e}", "s", t, feats, float(rng.normal(10, 2))))
+    df = spark.createDataFrame(rows, "experiment string, source string, trial_id bigint, "
+                                     "features array<int>, cv_mae double")
+    whole = S.fit_surrogates(df, 1.0, 6)
+    assert len(S.experiment_groups(df, 2)) == 4
+    parts = {}
+    for g in S.experiment_groups(df, 2):
+        parts.update(S.fit_surrogates(g, 1.0, 6))
+    assert set(parts) == set(whole) == {f"e{e}" for e in range(7)}
+    for e in whole:
+        assert np.allclose(parts[e].weights, whole[e].weights)
