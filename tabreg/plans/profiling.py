@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.operators import encoding, profile, sampling
 from tabreg.operators.vocabulary import ALPHABETICAL, FREQUENCY, vocabulary
+from tabreg.session import work_path
 from tabreg.sources.tables import claim_score, claim_train
 
 
@@ -66,10 +67,14 @@ def validate_claim_rows(spark: SparkSession, folder: str) -> DataFrame:
     return profile.validate_claim_rows(_both(spark, folder))
 
 
-def dedupe_claims(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled claims reduced to one row per id; disagreeing ids are set aside."""
-    clean, _ = profile.dedupe_claims(claim_train(spark, folder))
-    return clean
+def dedupe_claims(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Labelled claims reduced to one row per id, written under ``out`` with the
+    quarantine of ids whose copies disagree; returns the written table as read back."""
+    out = out or work_path(spark, "dedupe")
+    clean, quarantine = profile.dedupe_claims(claim_train(spark, folder))
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    clean.write.mode("errorifexists").parquet(f"{out}/claims")
+    return spark.read.parquet(f"{out}/claims")
 
 
 def unseen_category_report(spark: SparkSession, folder: str) -> DataFrame:
