@@ -8,6 +8,9 @@ sample 7) so that they are not correlated.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +65,8 @@ def tail_cutoff(ids: DataFrame, fraction: float = 0.1) -> tuple[int, object]:
     The cut-off id is found with an exact distributed order statistic, not a global sort.
     """
     n = ids.count()
-    start = int((1.0 - fraction) * n) if n else 0
-    # floor(0.9 * n) computed exactly for integers: 9n // 10 when fraction is 0.1.
-    if abs(fraction - 0.1) < 1e-12:
-        start = (9 * n) // 10
+    # floor((1 - fraction) * n) in exact rational arithmetic (0.9 * 10 is exactly 9).
+    start = math.floor((1 - Fraction(str(fraction))) * n)
     if start >= n:
         return n, None
     (cut,) = kth_smallest(ids, "id", [start + 1])

@@ -96,12 +96,14 @@ class TrialLedger:
         """Append the keys of ``batch`` the ledger does not hold; returns rows written.
 
         Idempotent per key: re-running the same append writes nothing. The check reads only
-        the key columns of the experiments present in the batch.
+        the key columns of the stored rows of the batch's experiments.
         """
         new = unique_trials(conform(batch)).cache()
         try:
-            experiments = [r[0] for r in new.select("experiment").distinct().collect()]
-            existing = self.rows().where(F.col("experiment").isin(experiments)).select(KEY)
+            # Keys already stored for the batch's experiments (a semi-join, so partition
+            # pruning of the store can apply and no list of experiments reaches the driver).
+            existing = (self.rows().select(KEY)
+                        .join(new.select("experiment").distinct(), "experiment", "left_semi"))
             fresh = new.join(existing.distinct(), KEY, "left_anti")
             n = fresh.count()
             if n:
