@@ -1 +1 @@
-SELECT DISTINCT id, 1000 + (id % 1000) / 4.0 AS loss FROM claim_score
+SELECT DISTINCT id, CAST(1000 AS DOUBLE) + CAST(id % 1000 AS DOUBLE) / 4 AS loss FROM claim_score

@@ -12,12 +12,30 @@ import duckdb
 TABLES = ["claim_train", "claim_score", "claim_lines", "trial_ledger", "trial_logs"]
 
 
-def duckdb_rows(folder: str, sql: str) -> list[tuple]:
+def duckdb_result(folder: str, sql: str) -> tuple[list[tuple], list[tuple[str, str]]]:
+    """(rows, [(column, type)]) of a statement over the tables as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return [tuple(r) for r in con.sql(sql).fetchall()]
+    rel = con.sql(sql)
+    cols = list(zip(rel.columns, [str(t) for t in rel.types]))
+    return [tuple(r) for r in rel.fetchall()], cols
+
+
+def duckdb_rows(folder: str, sql: str) -> list[tuple]:
+    return duckdb_result(folder, sql)[0]
+
+
+SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
+             "date": "DATE", "timestamp": "TIMESTAMP WITH TIME ZONE", "boolean": "BOOLEAN"}
+
+
+def sql_type(spark_type: str) -> str:
+    """The SQL engine's name for a Spark simple type string (arrays end in [])."""
+    if spark_type.startswith("array<"):
+        return sql_type(spark_type[6:-1]) + "[]"
+    return SQL_TYPES.get(spark_type, spark_type)
 
 
 def _norm(v, digits: int):

@@ -7,7 +7,7 @@ from tabreg.plans.sql import statement
 from tabreg.streaming import jobs as streaming
 
 from conftest import data_dir
-from oracle_support import assert_same_rows, duckdb_rows
+from oracle_support import assert_same_rows, duckdb_result, sql_type
 
 JOBS = {
     "claim_row_counts": profiling.claim_row_counts,
@@ -73,6 +73,7 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, name, scale):
     folder = data_dir(scale)
-    got = JOBS[name](spark, folder).collect()
-    want = duckdb_rows(folder, statement(name))
-    assert_same_rows(got, want)
+    df = JOBS[name](spark, folder)
+    want, want_cols = duckdb_result(folder, statement(name))
+    assert [(f.name, sql_type(f.dataType.simpleString())) for f in df.schema.fields] == want_cols
+    assert_same_rows(df.collect(), want)
