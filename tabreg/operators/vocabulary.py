@@ -7,8 +7,10 @@ encodes to 0, the code of that column's first value.
 
 Vocabularies are learnt with one aggregate over the long form of the table (partial on the
 map side, then a shuffle of distinct ``(feature, value)`` pairs only). Encoding is one
-projection of literal lookup maps, so claim rows never leave their partition; the maps are
-bounded by ``max_entries`` and checked before they are built.
+projection, so claim rows never leave their partition: literal lookup maps for columns
+with few values, and for wide columns inside ``CategoryEncoderModel`` a hash-table lookup
+(``StringIndexerModel`` built from the same labels). The labels are bounded by
+``max_entries`` and checked before anything is built; ``encode_by_join`` serves larger ones.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +32,9 @@ FREQUENCY = "frequency"
 
 # Largest number of (feature, value) entries turned into literal lookup maps.
 DEFAULT_MAX_ENTRIES = 2_000_000
+# From this many values on, a column is looked up in a hash table (StringIndexerModel)
+# rather than by scanning a literal map, whose lookup cost grows with the arity.
+HASHED_LOOKUP_MIN_ARITY = 64
 
 
 def distinct_values(df: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
@@ -186,9 +192,38 @@ class CategoryEncoderModel(Model, _EncoderParams, DefaultParamsReadable, Default
         return out
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        """Codes for every input column; wide columns use a hashed lookup.
+
+        Columns with at least ``HASHED_LOOKUP_MIN_ARITY`` values go through a
+        ``StringIndexerModel`` built from the same labels (index = code); its index for
+        unseen values (the arity) is mapped back to 0. Other columns use literal maps.
+        """
         outs = set(self.getOutputCols())
+        max_cat = self.getOrDefault(self.maxCategories)
+        triples = list(zip(self.getInputCols(), self.getOutputCols(), self.getLabels()))
+        wide = [(c, o, lab) for c, o, lab in triples if len(lab) >= HASHED_LOOKUP_MIN_ARITY]
+        if not wide:
+            keep = [F.col(c) for c in dataset.columns if c not in outs]
+            return dataset.select(*keep, *self.code_columns())
+        staged = dataset.withColumns(
+            {f"__in_{o}": F.coalesce(F.col(c), F.lit("")) for c, o, _ in wide})
+        indexed = StringIndexerModel.from_arrays_of_labels(
+            [lab for _, _, lab in wide], inputCols=[f"__in_{o}" for _, o, _ in wide],
+            outputCols=[f"__idx_{o}" for _, o, _ in wide], handleInvalid="keep",
+        ).transform(staged)
+        exprs = []
+        for c, o, lab in triples:
+            if len(lab) >= HASHED_LOOKUP_MIN_ARITY:
+                idx = F.col(f"__idx_{o}")
+                expr = F.when(idx >= F.lit(len(lab)), F.lit(0)).otherwise(idx).cast("int")
+            else:
+                expr = encode_column(F.col(c), lab)
+            if 2 <= len(lab) <= max_cat:
+                exprs.append(expr.alias(o, metadata=nominal_metadata(o, len(lab))))
+            else:
+                exprs.append(expr.alias(o))
         keep = [F.col(c) for c in dataset.columns if c not in outs]
-        return dataset.select(*keep, *self.code_columns())
+        return indexed.select(*keep, *exprs)
 
 
 def fit_encoder(train: DataFrame, spec: TableSpec = CLAIMS, order: str = ALPHABETICAL,

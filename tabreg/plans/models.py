@@ -117,12 +117,16 @@ class ClaimFeatures:
         return self.encoder.code_columns() + self.continuous_columns()
 
     def frame(self, df: DataFrame, with_label: bool = True, folds: int = 3) -> DataFrame:
-        """(id, [label, fold,] f0..fN) with a repeatable layout."""
+        """(id, [label, fold,] f0..fN): codes from the encoder, then continuous slots."""
         cols = [F.col(self.spec.id).cast("bigint").alias("id")]
         if with_label:
             cols += [F.col(self.spec.label).cast("double").alias("label"),
                      fold_column(self.spec.id, folds, FOLD_SEED).alias("fold")]
-        return df.select(*cols, *self.feature_columns())
+        raw = df.select(*cols, *[F.col(c) for c in self.spec.features])
+        coded = self.encoder.transform(raw)
+        keep = ["id"] + (["label", "fold"] if with_label else [])
+        return coded.select(*keep, *[fname(j) for j in range(self.spec.n_cat)],
+                            *self.continuous_columns())
 
 
 def stable_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -228,3 +228,20 @@ def test_delimited_files_round_trip(spark, scratch):
         f.write(unlabelled.header + "\n9,A,B,C,0.5,0.5\n")
     (row,) = delivery.read_claims(spark, spath, unlabelled).collect()
     assert (row.id, row.cats, row.conts) == (9, ["A", "B", "C"], [0.5, 0.5])
+
+
+def test_hashed_lookup_for_wide_columns_equals_literal_maps(spark):
+    from tabreg.operators import vocabulary as voc
+    values = [f"V{i:03d}" for i in range(80)] + [None]
+    train = spark.createDataFrame([(i, v, v) for i, v in enumerate(values)],
+                                  "id bigint, c string, d string")
+    model = CategoryEncoder(inputCols=["c", "d"], outputCols=["kc", "kd"],
+                            maxCategories=300).fit(train)
+    target = spark.createDataFrame([(0, "V005", "V005"), (1, "ZZZ", "ZZZ"), (2, None, None)],
+                                   "id bigint, c string, d string")
+    labels = model.getLabels()
+    assert len(labels[0]) >= voc.HASHED_LOOKUP_MIN_ARITY
+    out = model.transform(target).orderBy("id")
+    want = target.orderBy("id").select(voc.encode_column(F.col("c"), labels[0]).alias("k"))
+    assert [r.kc for r in out.collect()] == [r.k for r in want.collect()] == [6, 0, 0]
+    assert out.schema["kc"].metadata["ml_attr"]["num_vals"] == 81
