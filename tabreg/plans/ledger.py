@@ -87,8 +87,13 @@ def append_trials(spark: SparkSession, folder: str, store: str | None = None) ->
     return ledger_view(ledger.rows())
 
 
-def import_trial_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Trial records parsed from raw log texts."""
+def import_trial_logs(spark: SparkSession, folder: str, store: str | None = None,
+                      experiment: str = "imported_logs") -> DataFrame:
+    """Trial records parsed from raw log texts, appended to a ledger store under
+    ``experiment`` (source = log file, trial id = record number); importing the same logs
+    again adds nothing. Returns the parsed records."""
+    store = store or work_path(spark, "ledger")
+    import_trial_logs_into(spark, folder, store, experiment)
     return logs.import_trial_logs(trial_logs(spark, folder))
 
 
