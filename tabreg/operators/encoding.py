@@ -95,8 +95,8 @@ def design_matrix(train: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
 
 def bucketize(c, k: int = 10):
     """Integer part of ``c * k`` truncated toward zero, not clamped; null stays null."""
-    return (F.col(c).cast("double") * F.lit(k)).cast("int") if isinstance(c, str) else \
-        (c.cast("double") * F.lit(k)).cast("int")
+    col = F.col(c) if isinstance(c, str) else c
+    return (col.cast("double") * F.lit(k)).cast("int")
 
 
 def bucketize_continuous(train: DataFrame, k: int = 10, spec: TableSpec = CLAIMS) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.operators.claims import distinct_claims, labelled
+from tabreg.operators.claims import conts_array, distinct_claims, labelled
+from tabreg.operators.encoding import code_array, learn_labels
 from tabreg.operators.sampling import split_column
 from tabreg.operators.vocabulary import ALPHABETICAL, vocabulary
 from tabreg.plans import models as M
@@ -76,9 +77,8 @@ def write_predictions(spark: SparkSession, folder: str, out: str | None = None)
     return outputs.read_predictions(spark, path)
 
 
-def _snapshot_rows(train: DataFrame):
-    from tabreg.operators.encoding import code_array, learn_labels
-    from tabreg.operators.claims import conts_array
+def _snapshot_rows(train: DataFrame) -> DataFrame:
+    """(id, label, cat_codes, cont_values) per distinct claim, alphabetical codes."""
     labels = learn_labels(train, CLAIMS, ALPHABETICAL)
     return distinct_claims(train).select(
         F.col("id").cast("bigint").alias("id"), F.col("loss").cast("double").alias("label"),
