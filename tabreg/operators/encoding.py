@@ -13,9 +13,9 @@ from tabreg.operators.claims import distinct_claims
 from tabreg.operators.vocabulary import (
     ALPHABETICAL,
     FREQUENCY,
+    CategoryEncoderModel,
     collect_labels,
     decode_column,
-    encode_column,
     vocabulary,
 )
 from tabreg.spec import CLAIMS, TableSpec
@@ -28,46 +28,53 @@ def learn_labels(train: DataFrame, spec: TableSpec = CLAIMS,
     return collect_labels(vocab, list(spec.categorical))
 
 
-def code_array(labels: list[list[str]], spec: TableSpec = CLAIMS):
-    return F.array(*[encode_column(F.col(c), lab) for c, lab in zip(spec.categorical, labels)])
+def with_codes(df: DataFrame, labels: list[list[str]], spec: TableSpec = CLAIMS,
+               prefix: str = "__code_") -> tuple[DataFrame, list]:
+    """``df`` with one integer code column per categorical column, and those columns.
+
+    The codes come from the encoder stage, which hashes wide columns and scans literal
+    maps for narrow ones; null reads as '' and unseen values get 0.
+    """
+    outs = [prefix + c for c in spec.categorical]
+    model = CategoryEncoderModel(labels=labels, inputCols=list(spec.categorical),
+                                 outputCols=outs)
+    return model.transform(df), [F.col(o) for o in outs]
 
 
 def encode_categories(train: DataFrame, target: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
     """(id, cat_codes) for each distinct id of ``target``, with alphabetical training codes."""
     labels = learn_labels(train, spec, ALPHABETICAL)
-    return distinct_claims(target, spec).select(
-        F.col(spec.id).cast("bigint").alias("id"), code_array(labels, spec).alias("cat_codes"))
+    coded, codes = with_codes(distinct_claims(target, spec), labels, spec)
+    return coded.select(F.col(spec.id).cast("bigint").alias("id"),
+                        F.array(*codes).alias("cat_codes"))
 
 
 def decode_categories(train: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
     """Encode every training claim and decode the codes back: (id, cat_values)."""
     labels = learn_labels(train, spec, ALPHABETICAL)
-    codes = distinct_claims(train, spec).select(
-        F.col(spec.id).cast("bigint").alias("id"), code_array(labels, spec).alias("codes"))
-    return codes.select(
-        "id",
-        F.array(*[decode_column(F.col("codes")[j], lab) for j, lab in enumerate(labels)])
-        .alias("cat_values"))
+    coded, codes = with_codes(distinct_claims(train, spec), labels, spec)
+    return coded.select(
+        F.col(spec.id).cast("bigint").alias("id"),
+        F.array(*[decode_column(c, lab) for c, lab in zip(codes, labels)]).alias("cat_values"))
 
 
-def one_hot_positions(labels: list[list[str]], spec: TableSpec = CLAIMS, base: int = 0):
+def one_hot_positions(codes: list, labels: list[list[str]], base: int = 0):
     """(hot positions column, width): offset of column j plus its code, for all columns."""
     offsets, total = [], base
     for lab in labels:
         offsets.append(total)
         total += len(lab)
-    hot = F.array(*[(F.lit(off) + encode_column(F.col(c), lab)).cast("int")
-                    for c, lab, off in zip(spec.categorical, labels, offsets)])
+    hot = F.array(*[(F.lit(off) + code).cast("int") for code, off in zip(codes, offsets)])
     return hot, total
 
 
 def one_hot_encode(train: DataFrame, target: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
     """(id, hot, width) for distinct ``target`` ids under the frequency vocabulary."""
     labels = learn_labels(train, spec, FREQUENCY)
-    hot, width = one_hot_positions(labels, spec)
-    return distinct_claims(target, spec).select(
-        F.col(spec.id).cast("bigint").alias("id"), hot.alias("hot"),
-        F.lit(width).cast("int").alias("width"))
+    coded, codes = with_codes(distinct_claims(target, spec), labels, spec)
+    hot, width = one_hot_positions(codes, labels)
+    return coded.select(F.col(spec.id).cast("bigint").alias("id"), hot.alias("hot"),
+                        F.lit(width).cast("int").alias("width"))
 
 
 def nan_conts(spec: TableSpec = CLAIMS):
@@ -79,13 +86,14 @@ def nan_conts(spec: TableSpec = CLAIMS):
 def design_rows(df: DataFrame, labels: list[list[str]], spec: TableSpec = CLAIMS,
                 with_label: bool = True) -> DataFrame:
     """(id, [label,] cont, hot, width): continuous values first, then one-hot indicators."""
-    hot, width = one_hot_positions(labels, spec, base=spec.n_cont)
+    coded, codes = with_codes(distinct_claims(df, spec), labels, spec)
+    hot, width = one_hot_positions(codes, labels, base=spec.n_cont)
     cols = [F.col(spec.id).cast("bigint").alias("id")]
     if with_label:
         cols.append(F.col(spec.label).cast("double").alias("label"))
     cols += [nan_conts(spec).alias("cont"), hot.alias("hot"),
              F.lit(width).cast("int").alias("width")]
-    return distinct_claims(df, spec).select(*cols)
+    return coded.select(*cols)
 
 
 def design_matrix(train: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:

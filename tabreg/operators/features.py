@@ -11,25 +11,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.operators.claims import conts_array, distinct_claims
-from tabreg.operators.encoding import learn_labels, nan_conts
-from tabreg.operators.vocabulary import ALPHABETICAL, encode_column
+from tabreg.operators.encoding import learn_labels, nan_conts, with_codes
+from tabreg.operators.vocabulary import ALPHABETICAL
 from tabreg.spec import CLAIMS, TableSpec
 
 
-def code_columns(labels, spec: TableSpec = CLAIMS, cast: str = "double"):
-    return [encode_column(F.col(c), lab).cast(cast) for c, lab in zip(spec.categorical, labels)]
-
-
 def assembled(df: DataFrame, labels, spec: TableSpec = CLAIMS, with_label: bool = True
               ) -> DataFrame:
     """(id, [label,] features): codes of cat1..catN then cont1..contM, null as NaN."""
+    coded, codes = with_codes(distinct_claims(df, spec), labels, spec)
     cols = [F.col(spec.id).cast("bigint").alias("id")]
     if with_label:
         cols.append(F.col(spec.label).cast("double").alias("label"))
     nan = F.lit(float("nan"))
     conts = [F.coalesce(F.col(c).cast("double"), nan) for c in spec.continuous]
-    cols.append(F.array(*code_columns(labels, spec), *conts).alias("features"))
-    return distinct_claims(df, spec).select(*cols)
+    cols.append(F.array(*[c.cast("double") for c in codes], *conts).alias("features"))
+    return coded.select(*cols)
 
 
 def assemble_features(train: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
@@ -40,9 +37,10 @@ def assemble_features(train: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
 def assemble_groups(train: DataFrame, target: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
     """(id, cat_features, cont_features) of distinct ``target`` ids, codes from ``train``."""
     labels = learn_labels(train, spec, ALPHABETICAL)
-    return distinct_claims(target, spec).select(
+    coded, codes = with_codes(distinct_claims(target, spec), labels, spec)
+    return coded.select(
         F.col(spec.id).cast("bigint").alias("id"),
-        F.array(*code_columns(labels, spec)).alias("cat_features"),
+        F.array(*[c.cast("double") for c in codes]).alias("cat_features"),
         nan_conts(spec).alias("cont_features"))
 
 
@@ -146,5 +144,6 @@ def index_vector(train: DataFrame, max_categories: int = 20, spec: TableSpec = C
                  ) -> DataFrame:
     """Slot indexing of the category-code slots of the labelled claims."""
     labels = learn_labels(train, spec, ALPHABETICAL)
-    codes = train.select(F.array(*code_columns(labels, spec)).alias("features"))
-    return index_slots(codes, spec.n_cat, max_categories)
+    coded, codes = with_codes(train.select(*spec.categorical), labels, spec)
+    return index_slots(coded.select(F.array(*codes).alias("features")), spec.n_cat,
+                       max_categories)

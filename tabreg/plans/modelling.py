@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.operators.claims import conts_array, distinct_claims, labelled
-from tabreg.operators.encoding import code_array, learn_labels
+from tabreg.operators.encoding import learn_labels, with_codes
 from tabreg.operators.sampling import split_column
 from tabreg.operators.vocabulary import ALPHABETICAL, vocabulary
 from tabreg.plans import models as M
@@ -80,9 +80,10 @@ def write_predictions(spark: SparkSession, folder: str, out: str | None = None)
 def _snapshot_rows(train: DataFrame) -> DataFrame:
     """(id, label, cat_codes, cont_values) per distinct claim, alphabetical codes."""
     labels = learn_labels(train, CLAIMS, ALPHABETICAL)
-    return distinct_claims(train).select(
+    coded, codes = with_codes(distinct_claims(train), labels)
+    return coded.select(
         F.col("id").cast("bigint").alias("id"), F.col("loss").cast("double").alias("label"),
-        code_array(labels).alias("cat_codes"), conts_array().alias("cont_values"))
+        F.array(*codes).alias("cat_codes"), conts_array().alias("cont_values"))
 
 
 def encode_claims_snapshot(spark: SparkSession, folder: str, out: str | None = None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabreg.functions.subsets import mask_to_subset, removed_ids, subset_to_mask
 from tabreg.operators import features as V
 from tabreg.operators import surrogate as S
-from tabreg.operators.encoding import bucketize, one_hot_positions
+from tabreg.operators.encoding import bucketize, one_hot_positions, with_codes
 from tabreg.operators.vocabulary import (
     FREQUENCY,
     CategoryEncoder,
@@ -68,9 +68,10 @@ def test_frequency_codes_ties_by_value_and_one_hot_width(spark):
     spec = TableSpec(id="id", categorical=("c",), continuous=(), label="")
     labels = collect_labels(vocabulary(train, spec, order=FREQUENCY), ["c"])
     assert labels == [["AA", "B", "A"]]
-    hot, width = one_hot_positions(labels, spec)
+    coded, codes = with_codes(_values(spark, ["Z", "A"]), labels, spec)
+    hot, width = one_hot_positions(codes, labels)
     assert width == 3
-    got = _values(spark, ["Z", "A"]).select(hot.alias("h")).collect()
+    got = coded.orderBy("id").select(hot.alias("h")).collect()
     assert [r.h for r in got] == [[0], [2]]
 
 
