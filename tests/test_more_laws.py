@@ -1,8 +1,10 @@
-"""Further laws: backward elimination records its path, samples nest, days are UTC."""
+"""Further laws: backward elimination records its path, samples nest, days are UTC,
+user-function stages apply their functions."""
 
+import math
 
 from conftest import data_dir
-from tabreg.plans import ledger, profiling, search
+from tabreg.plans import ledger, profiling, search, vectors
 from tabreg.sources.ledger import TrialLedger
 
 
@@ -41,3 +43,12 @@ def test_progress_days_are_utc_whatever_the_session_zone(spark, sf):
     for a, b in zip(best, best[1:]):
         if a.experiment == b.experiment and a.best_so_far is not None:
             assert b.best_so_far <= a.best_so_far
+
+
+def test_user_function_stages(spark, sf):
+    for r in vectors.column_transformer(spark, sf).collect():
+        assert r.cont2_bucket == (None if r.cont2 is None else math.trunc(r.cont2 * 10))
+    rows = vectors.fitted_transformer(spark, sf).collect()
+    top = max(r.loss for r in rows if r.loss is not None)
+    for r in rows:
+        assert (r.loss_scaled is None) if r.loss is None else r.loss_scaled == r.loss / top
