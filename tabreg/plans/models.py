@@ -54,13 +54,14 @@ class ForestSettings:
     seed: int = SEED
     # Memory for split statistics per pass; more lets one data pass grow more nodes.
     max_memory_mb: int = 1024
+    min_leaf: int = MIN_LEAF_ROWS
 
     def estimator(self, features_col: str = "features") -> RandomForestRegressor:
         return RandomForestRegressor(
             featuresCol=features_col, labelCol="label", numTrees=self.num_trees,
             maxDepth=self.max_depth, maxBins=self.max_bins,
             subsamplingRate=self.subsampling, seed=self.seed,
-            maxMemoryInMB=self.max_memory_mb)
+            maxMemoryInMB=self.max_memory_mb, minInstancesPerNode=self.min_leaf)
 
 
 @dataclass

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,43 +39,25 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` if it is one, else None."""
-    if path.startswith("file:"):
-        return path[5:]
-    if "://" in path:
-        return None
-    return path
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path object; a path without a scheme is in the default one."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty if it does not exist."""
-    lp = local_path(path)
-    if lp is not None:
-        return sorted(os.listdir(lp)) if os.path.isdir(lp) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
 
 
 def path_is_dir(spark: SparkSession, path: str) -> bool:
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.isdir(lp)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

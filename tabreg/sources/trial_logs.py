@@ -39,11 +39,14 @@ def _error_value(x: Column) -> Column:
 
 def _id_list(text: Column) -> Column:
     parts = F.transform(F.split(text, ","), lambda s: F.trim(s))
-    return F.transform(F.filter(parts, lambda s: s != F.lit("")), lambda s: s.cast("int"))
+    return F.transform(F.filter(parts, lambda s: s != F.lit("")), lambda s: s.try_cast("int"))
 
 
 def parse_records(logs: DataFrame, n_cat: int = 116) -> DataFrame:
-    """(log_file, record_no, cat_ids, cont_ids, cv_mae, train_mae, written_at) per record."""
+    """(log_file, record_no, cat_ids, cont_ids, cv_mae, train_mae, written_at) per record.
+
+    A record with a feature id that is no number is left out.
+    """
     text = F.regexp_replace(F.col("content"), "\r\n", "\n")
     lines = F.filter(F.transform(F.split(text, "\n"), lambda s: F.trim(s)),
                      lambda s: s != F.lit(""))
@@ -57,9 +60,12 @@ def parse_records(logs: DataFrame, n_cat: int = 116) -> DataFrame:
         & _is_error(F.get(F.col("nb"), i + 2))
         & F.get(F.col("nb"), i + 3).rlike(STAGES_PATTERN),
     )).otherwise(F.array().cast("array<int>"))
-    rec = t.select("log_file", "written_at", "nb",
-                   F.posexplode(starts).alias("pos", "i"))
-    head = F.get(F.col("nb"), F.col("i"))
+    # Only a record's own lines travel with it, not those of the whole file.
+    records = F.transform(starts, lambda i: F.struct(
+        F.get(F.col("nb"), i).alias("head"), F.get(F.col("nb"), i + 1).alias("cv"),
+        F.get(F.col("nb"), i + 2).alias("train")))
+    rec = t.select("log_file", "written_at", F.posexplode(records).alias("pos", "record"))
+    head = F.col("record.head")
     cat_ids = _id_list(F.regexp_extract(head, FEATURES_PATTERN, 1))
     cont_ids = _id_list(F.regexp_extract(head, FEATURES_PATTERN, 2))
     return rec.select(
@@ -67,10 +73,10 @@ def parse_records(logs: DataFrame, n_cat: int = 116) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("record_no"),
         cat_ids.alias("cat_ids"),
         cont_ids.alias("cont_ids"),
-        _error_value(F.get(F.col("nb"), F.col("i") + 1)).alias("cv_mae"),
-        _error_value(F.get(F.col("nb"), F.col("i") + 2)).alias("train_mae"),
+        _error_value(F.col("record.cv")).alias("cv_mae"),
+        _error_value(F.col("record.train")).alias("train_mae"),
         "written_at",
-    )
+    ).where(~F.exists("cat_ids", F.isnull) & ~F.exists("cont_ids", F.isnull))
 
 
 def import_trial_logs(logs: DataFrame, n_cat: int = 116) -> DataFrame:
