@@ -24,7 +24,7 @@ BITS = 18
 MOST_RATED = 20_000
 #: Rated documents that must show a feature for it to get a weight.
 FEWEST_SHOWN = 10
-ROUNDS, RATE, PENALTY = 500, 0.1, 3e-3
+PASSES, BATCH, RATE, PENALTY = 30, 256, 0.1, 3e-3
 #: Chance of the top grade from which a document is selected.
 LEAST_CHANCE = 0.5
 
@@ -64,8 +64,8 @@ class Model(NamedTuple):
 
 
 def fit(owner: np.ndarray, feature: np.ndarray, grades: np.ndarray, top: int) -> Model:
-    """Maximum-likelihood weights and thresholds for grades 0 to ``top``, by full gradients with
-    a step size per parameter."""
+    """Maximum-likelihood weights and thresholds for grades 0 to ``top``, by gradients of
+    seeded batches with a step size per parameter. ``owner`` is sorted."""
     n = len(grades)
     shown = np.bincount(feature, minlength=1 << BITS) >= FEWEST_SHOWN
     used = shown[feature]
@@ -75,21 +75,26 @@ def fit(owner: np.ndarray, feature: np.ndarray, grades: np.ndarray, top: int) ->
     cuts = np.log((1 - share) / share)
     weights = np.zeros(1 << BITS)
     seen_w, seen_c = np.full(1 << BITS, 1e-8), np.full(top, 1e-8)
-    for _ in range(ROUNDS if n else 0):
-        z = np.bincount(owner, weights[feature], n)
-        above = 1 / (1 + np.exp(np.clip(np.append(cuts, np.inf) - z[:, None], -50, 50)))
-        above = np.column_stack([np.ones(n), above[:, :top], np.zeros(n)])
-        slope = above * (1 - above)
-        row = np.arange(n)
-        chance = np.maximum(above[row, grades] - above[row, grades + 1], 1e-9)
-        low, high = slope[row, grades] / chance, slope[row, grades + 1] / chance
-        pull = low - high
-        step_w = np.bincount(feature, pull[owner], 1 << BITS) / n - PENALTY * weights
-        step_c = (np.bincount(grades, high, top + 1)[:top] - np.bincount(grades, low, top + 1)[1:]) / n
-        seen_w += step_w**2
-        seen_c += step_c**2
-        weights += RATE * step_w / np.sqrt(seen_w)
-        cuts = np.maximum.accumulate(cuts + RATE * step_c / np.sqrt(seen_c))
+    ends = np.searchsorted(owner, np.arange(n + 1))
+    draw = np.random.default_rng(0)
+    for _ in range(PASSES):
+        order = draw.permutation(n)
+        for batch in (order[i:i + BATCH] for i in range(0, n, BATCH)):
+            size, y, row = len(batch), grades[batch], np.arange(len(batch))
+            shown = np.concatenate([feature[ends[i]:ends[i + 1]] for i in batch])
+            of = np.repeat(row, ends[batch + 1] - ends[batch])
+            z = np.bincount(of, weights[shown], size)
+            above = 1 / (1 + np.exp(np.clip(cuts - z[:, None], -50, 50)))
+            above = np.column_stack([np.ones(size), above, np.zeros(size)])
+            slope = above * (1 - above)
+            chance = np.maximum(above[row, y] - above[row, y + 1], 1e-9)
+            low, high = slope[row, y] / chance, slope[row, y + 1] / chance
+            step_w = np.bincount(shown, (low - high)[of], 1 << BITS) / size - PENALTY * weights
+            step_c = (np.bincount(y, high, top + 1)[:top] - np.bincount(y, low, top + 1)[1:]) / size
+            seen_w += step_w**2
+            seen_c += step_c**2
+            weights += RATE * step_w / np.sqrt(seen_w)
+            cuts = np.maximum.accumulate(cuts + RATE * step_c / np.sqrt(seen_c))
     return Model(weights.astype(np.float32), cuts)
 
 
