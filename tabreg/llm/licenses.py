@@ -36,7 +36,7 @@ def _detections(text: Column, rules: list[Rule]) -> Column:
         low = F.translate(text, _UPPER, _UPPER.lower())
         return F.array_sort(F.flatten(let(low, lambda low: F.transform(due, lambda r: matches(low, r)))))
 
-    found = F.filter(keywords, lambda k: F.contains(F.lower(text), k))
+    found = let(F.lower(text), lambda low: F.filter(keywords, lambda k: F.contains(low, k)))
     return let(found, lambda present: F.when(F.size(present) > 0, search(present)))
 
 
