@@ -23,6 +23,8 @@ from tabreg.session import checkpoint_dir
 LEVELS = ("domain", "lang", "source")
 MOST_EPOCHS = 4
 SEED = 17
+#: Leaves of the source tree that are sent to every task, at most; more are joined by shuffle.
+MOST_SENT = 50_000
 
 #: Sources that are bulk crawls; all others are curated.
 BULK_SOURCES = ("src0",)
@@ -72,6 +74,11 @@ def leaf_budgets(leaves: DataFrame, budget: int, weights: Mapping[str, float], m
     return leaves.join(found, list(LEVELS)).select(*LEVELS, "supply", F.round("budget").cast("long").alias("budget"))
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """Marked for broadcast if it has at most ``MOST_SENT`` rows, as it is otherwise."""
+    return F.broadcast(table) if table.count() <= MOST_SENT else table
+
+
 def _prefix_ends(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Largest shuffle value that still fits each leaf's last, partial epoch."""
     leaf = list(LEVELS)
@@ -122,7 +129,8 @@ def mix_sources(docs: DataFrame, budget: int | None = None, weights: Mapping[str
     supply = F.greatest("supply", F.lit(1))
     plan = plan.select(*LEVELS, F.floor(F.col("budget") / supply).cast("int").alias("epochs"),
                        (F.col("budget") % supply).alias("rest")).checkpoint()
-    ends = _prefix_ends(rows, plan).select(F.struct(*LEVELS).alias("leaf"), "epochs", "end")
+    plan = _small(plan)
+    ends = _small(_prefix_ends(rows, plan).select(F.struct(*LEVELS).alias("leaf"), "epochs", "end").checkpoint())
     taken = docs.select(F.struct("*").alias("row"), F.struct(*leaf).alias("leaf"), key).join(ends, "leaf")
     passes = F.col("epochs") + F.when(_shuffled(F.col("epochs"), F.col("key")) <= F.col("end"), 1).otherwise(0)
     taken = taken.withColumn("passes", passes).where("passes > 0")
