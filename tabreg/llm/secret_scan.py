@@ -1,11 +1,11 @@
 """Credentials in texts, found through a trigram index.
 
 From each rule's regular expression follow strings that any match must contain; their trigrams
-form a Boolean query. The index holds, for each trigram that some query uses, the contents in
+form a Boolean query. The index holds, for each trigram that some query uses, the documents in
 which it occurs. Postings are intersected per rule, and only the remaining candidates are
 verified with the expression itself. A rule from which no trigram follows is run on every text.
-Contents are known by a hash of the text, so copies are indexed once. All steps are DataFrame
-expressions.
+Documents are known by a hash of id and text, so a text that very many of them share is no
+hot key. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -113,8 +113,8 @@ def trigram_query(pattern: str) -> Query:
 
 
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
-    """Postings (trigram, content) of the given trigrams; ``content`` is a hash of the text."""
-    low = docs.select(F.xxhash64("text").alias("content"), F.lower("text").alias("low"))
+    """Postings (trigram, content) of the given trigrams; ``content`` is a hash of id and text."""
+    low = docs.select(F.xxhash64("doc_id", "text").alias("content"), F.lower("text").alias("low"))
     present = F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains("low", t))
     return low.select(F.explode(present).alias("trigram"), "content")
 
@@ -147,7 +147,7 @@ def find_secrets(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     rules = rules or RULES
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     trigrams = sorted({t for q in queries.values() for clause in q for together in clause for t in together})
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("content"))
     if queries:
         texts = texts.join(candidates(trigram_index(docs, trigrams), queries), "content", "left")
     else:
