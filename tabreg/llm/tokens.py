@@ -69,8 +69,6 @@ def count_tokens(docs: DataFrame, model_file: str, cache: str) -> DataFrame:
     counted.write.mode("append").parquet(shelf)
     # Two runs at the same time may both have stored a content.
     stored = spark.read.schema("digest binary, n_tokens long").parquet(shelf).dropDuplicates(["digest"])
-    # Dealt out anew, the join has a shuffle of its own, in which Spark can split a hot digest.
-    stored = stored.hint("rebalance")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     return docs.select("doc_id", size, digest).join(stored, "digest").select("doc_id", "n_bytes", "n_tokens")
 
