@@ -141,6 +141,11 @@ def worst_k_features(spark: SparkSession, folder: str, k: int = 117) -> DataFram
     return surrogate.proposal_frame(trial_ledger(spark, folder), "worst", k)
 
 
+def surrogate_loo_by_alpha(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave-one-out error of the ridge surrogate over a grid of penalties, and the best one."""
+    return surrogate.surrogate_loo_by_alpha(trial_ledger(spark, folder))
+
+
 def surrogate_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted error of the best and worst proposals, and whether each was tried."""
     return surrogate.surrogate_predict(trial_ledger(spark, folder))

@@ -75,10 +75,10 @@ class TrialLedger:
             T.StructType([f for f in LEDGER_SCHEMA.fields if f.name != "experiment"]
                          + [LEDGER_SCHEMA["experiment"]])).parquet(self.store)
 
-    def rows(self, experiment: str | None = None) -> DataFrame:
-        """All stored rows (retries included), optionally of one experiment."""
+    def rows(self, experiment: str | None = None, stored: bool = True) -> DataFrame:
+        """All rows (retries included), optionally of one experiment or of the base tables only."""
         parts = [conform(self.spark.read.parquet(p)) for p in self.base]
-        stored = self._store_df()
+        stored = self._store_df() if stored else None
         if stored is not None:
             parts.append(conform(stored))
         if not parts:
@@ -113,9 +113,10 @@ class TrialLedger:
         finally:
             new.unpersist()
 
-    def next_trial_id(self, experiment: str, source: str) -> int:
-        """One more than the largest trial id of (experiment, source), from 1."""
-        top = (self.rows(experiment).where(F.col("source") == F.lit(source))
+    def next_trial_id(self, experiment: str, source: str, stored: bool = True) -> int:
+        """One more than the largest trial id of (experiment, source), from 1; without
+        ``stored``, only the base tables count."""
+        top = (self.rows(experiment, stored).where(F.col("source") == F.lit(source))
                .agg(F.max("trial_id")).first()[0])
         return 1 if top is None else int(top) + 1
 

@@ -93,11 +93,24 @@ def test_ranking_orders_weights(spark, sf):
         assert w == sorted(w)
 
 
-def test_random_search_resumes_to_the_same_ledger(spark, scratch):
+def test_random_search_resumes_to_the_same_ledger(spark, scratch, monkeypatch):
     folder = data_dir("sf0.001")
     whole = search.random_subset_search(spark, folder, max_trials=2, store=f"{scratch}/a")
-    search.random_subset_search(spark, folder, max_trials=1, store=f"{scratch}/b")
-    search.random_subset_search(spark, folder, max_trials=1, store=f"{scratch}/b")
+    record, calls = search._record, []
+
+    def stop_before_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        record(*args)
+
+    monkeypatch.setattr(search, "_record", stop_before_second)
+    with pytest.raises(KeyboardInterrupt):
+        search.random_subset_search(spark, folder, max_trials=2, store=f"{scratch}/b")
+    monkeypatch.setattr(search, "_record", record)
+    for _ in range(2):
+        again = search.random_subset_search(spark, folder, max_trials=2, store=f"{scratch}/b")
+        assert again.count() == 2
     cols = ["trial_id", "features", "cv_mae", "train_mae"]
     a = TrialLedger(spark, f"{scratch}/a").rows().select(*cols)
     b = TrialLedger(spark, f"{scratch}/b").rows().select(*cols)
@@ -127,7 +140,7 @@ def test_depth_sweep_skips_recorded_depths(spark, scratch):
     first = {r.max_depth: r for r in
              search.depth_sweep(spark, folder, depths=(3, 5), store=store).collect()}
     second = {r.max_depth: r for r in
-              search.depth_sweep(spark, folder, depths=(3, 5, 7), store=store).collect()}
+              search.depth_sweep(spark, folder, depths=(3, 5, 7), store=store, source="other").collect()}
     assert TrialLedger(spark, store).rows().count() == 3
     assert second[3].cv_mae == first[3].cv_mae and second[5].cv_mae == first[5].cv_mae
 
@@ -143,31 +156,61 @@ def test_compare_subsets_shares_folds(spark):
         search.compare_subsets(spark, folder, [[]])
 
 
-def test_surrogate_statistics_are_exact_on_one_experiment(spark):
-    rows = [("e", "s", i, [i % 3, 3 + i % 2], float(i)) for i in range(9)]
-    df = spark.createDataFrame(rows, "experiment string, source string, trial_id bigint, "
-                                     "features array<int>, cv_mae double")
-    st = S.collect_statistics(S.mask_statistics(df, 5), 5)["e"]
-    x = np.zeros((9, 5))
-    for i in range(9):
-        x[i, [i % 3, 3 + i % 2]] = 1
-    assert st.n == 9 and np.allclose(st.sxx, x.T @ x)
+def _small_ledger(spark, experiments=7, trials=12):
+    rng = np.random.default_rng(1)
+    rows = [(f"e{e}", "s", t, sorted(int(i) for i in rng.choice(6, 3, replace=False)), float(rng.normal(10, 2)))
+            for e in range(experiments) for t in range(trials)]
+    return spark.createDataFrame(rows, "experiment string, source string, trial_id bigint, "
+                                       "features array<int>, cv_mae double")
 
 
-def test_many_experiments_fit_in_several_passes(spark):
-    rng = np.random.default_rng(1)
-    rows = []
-    for e in range(7):
-        for t in range(12):
-            feats = sorted(int(i) for i in rng.choice(6, 3, replace=False))
-            rows.append((f"e{e}", "s", t, feats, float(rng.normal(10, 2))))
-    df = spark.createDataFrame(rows, "experiment string, source string, trial_id bigint, "
-                                     "features array<int>, cv_mae double")
-    whole = S.fit_surrogates(df, 1.0, 6)
-    assert len(S.experiment_groups(df, 2)) == 4
-    parts = {}
-    for g in S.experiment_groups(df, 2):
-        parts.update(S.fit_surrogates(g, 1.0, 6))
-    assert set(parts) == set(whole) == {f"e{e}" for e in range(7)}
+def test_surrogates_do_not_depend_on_how_trials_are_grouped(spark):
+    trials = _small_ledger(spark)
+    whole = {r.experiment: r for r in S.solutions(trials, [1.0], 6).collect()}
+    split = {r.experiment: r for r in S.solutions(trials, [1.0], 6, size=5).collect()}
+    assert set(whole) == set(split) == {f"e{e}" for e in range(7)}
     for e in whole:
-        assert np.allclose(parts[e].weights, whole[e].weights)
+        assert whole[e].n == split[e].n == 12
+        assert np.allclose(whole[e].weights, split[e].weights)
+    one, two = ({(r.experiment, r.alpha): r.loo_mse for r in S.leave_one_out(trials, [0.1, 1.0], 6, size=n).collect()}
+                for n in (100, 5))
+    assert one == pytest.approx(two) and len(one) == 14
+
+
+def test_penalty_with_least_left_out_error_is_chosen(spark):
+    trials = _small_ledger(spark, experiments=2)
+    rows = S.surrogate_loo_by_alpha(trials, (0.1, 1.0, 10.0), 6).collect()
+    assert len(rows) == 6
+    for r in rows:
+        mine = [t for t in trials.where(F.col("experiment") == r.experiment).collect()]
+        x, y = np.zeros((12, 6)), np.array([t.cv_mae for t in mine])
+        for i, t in enumerate(mine):
+            x[i, t.features] = 1
+        errors = []
+        for i in range(12):
+            w, b = _numpy_ridge(np.delete(x, i, 0), np.delete(y, i), r.alpha)
+            errors.append((y[i] - b - x[i] @ w) ** 2)
+        assert r.loo_mse == pytest.approx(np.mean(errors))
+        assert r.chosen == (r.loo_mse == min(o.loo_mse for o in rows if o.experiment == r.experiment))
+
+
+def test_proposals_and_predictions_by_hand(spark):
+    # Feature 0 lowers the error by 4 and feature 2 raises it by 2; feature 1 does nothing.
+    rows = [("e", "s", i, [f for f in range(3) if i >> f & 1], 10.0 - 4 * (i & 1) + 2 * (i >> 2 & 1))
+            for i in range(8)]
+    ledger = spark.createDataFrame(rows, "experiment string, source string, trial_id bigint, "
+                                         "features array<int>, cv_mae double")
+    assert S.proposal_frame(ledger, "best", 2, 1e-9, 3).first().features == [0, 1]
+    assert S.proposal_frame(ledger, "worst", 2, 1e-9, 3).first().features == [1, 2]
+    got = {r.kind: (r.predicted, r.tried) for r in
+           S.surrogate_predict(ledger.where("trial_id != 6"), 2, 1e-9, 3).collect()}
+    assert got["best"] == (pytest.approx(6.0), True)
+    assert got["worst"] == (pytest.approx(12.0), False)
+
+
+def test_redraws_go_on_until_a_subset_is_new(spark):
+    pool = list(range(5))
+    every = [sorted(set(pool) - {i}) for i in pool]
+    tried = spark.createDataFrame([(s,) for s in every[:4]], "features array<int>")
+    assert search.untried_draw(tried, pool, 1, "1", batch=1) == every[4]
+    assert search.untried_draw(spark.createDataFrame([(s,) for s in every], "features array<int>"), pool, 1, "1") is None

@@ -130,10 +130,10 @@ def test_ridge_surrogate_small_case(spark):
     df = spark.createDataFrame(
         rows, "experiment string, source string, trial_id bigint, features array<int>, "
               "cv_mae double")
-    m = S.fit_surrogates(df, 1.0, 3)["e"]
-    assert m.weights.tolist() == pytest.approx([-2.0, 1.0, 0.0])
+    m = S.fit_surrogate(df, "e", 1.0, 3)
+    assert m.weights == pytest.approx([-2.0, 1.0, 0.0])
     assert m.intercept == pytest.approx(9.5)
-    assert m.ranking() == [0, 2, 1]
+    assert m.ranking == [0, 2, 1]
     (loo,) = S.surrogate_loo_mse(df, 1.0, 3).collect()
     assert loo.loo_mse == pytest.approx(5.0)
 
