@@ -9,17 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.operators.claims import distinct_claims
+from tabreg.operators.claims import distinct_claims, long_categories
 from tabreg.operators.vocabulary import (
     ALPHABETICAL,
     FREQUENCY,
     CategoryEncoderModel,
     collect_labels,
     decode_column,
+    distinct_values,
+    number_sorted_values,
+    number_values,
     vocabulary,
 )
+from tabreg.session import checkpoint_dir
 from tabreg.spec import CLAIMS, TableSpec
 
+#: Values of a column that are sent to every task as a lookup, at most; wider columns are joined.
+MOST_LOOKED_UP = 10_000
+
 
 def learn_labels(train: DataFrame, spec: TableSpec = CLAIMS,
                  order: str = ALPHABETICAL) -> list[list[str]]:
@@ -41,12 +48,33 @@ def with_codes(df: DataFrame, labels: list[list[str]], spec: TableSpec = CLAIMS,
     return model.transform(df), [F.col(o) for o in outs]
 
 
-def encode_categories(train: DataFrame, target: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
-    """(id, cat_codes) for each distinct id of ``target``, with alphabetical training codes."""
-    labels = learn_labels(train, spec, ALPHABETICAL)
-    coded, codes = with_codes(distinct_claims(target, spec), labels, spec)
+def encode_categories(train: DataFrame, target: DataFrame, spec: TableSpec = CLAIMS,
+                      most_looked_up: int = MOST_LOOKED_UP) -> DataFrame:
+    """(id, cat_codes) for each distinct id of ``target``, with alphabetical training codes.
+
+    Columns with up to ``most_looked_up`` training values are encoded where their rows lie.
+    Wider ones, of any width, are joined with their vocabulary in long form: one join for all
+    of them, whose hot values Spark splits, then one row per id again.
+    """
+    checkpoint_dir(train.sparkSession)
+    values = distinct_values(train, spec).checkpoint()
+    widths = {r["feature"]: r["count"] for r in values.groupBy("feature").count().collect()}
+    wide = [c for c in spec.categorical if widths.get(c, 0) > most_looked_up]
+    narrow = [c for c in spec.categorical if c not in wide]
+    labels = collect_labels(number_values(values.where(~F.col("feature").isin(wide))), narrow,
+                            most_looked_up * len(spec.categorical))
+    claims = distinct_claims(target, spec)
+    coded, codes = with_codes(claims, labels, TableSpec(spec.id, tuple(narrow), (), ""))
+    code = dict(zip(narrow, codes))
+    if wide:
+        rows = long_categories(claims, TableSpec(spec.id, tuple(wide), (), ""))
+        vocab = number_sorted_values(values.where(F.col("feature").isin(wide)))
+        joined = (rows.join(vocab, ["feature", "value"]).groupBy(F.col(spec.id).alias("__id"))
+                  .agg(F.map_from_entries(F.collect_list(F.struct("feature", "code"))).alias("__wide")))
+        coded = coded.join(joined, F.col(spec.id).eqNullSafe(F.col("__id")), "left")
+        code |= {c: F.coalesce(F.try_element_at("__wide", F.lit(c)), F.lit(0)) for c in wide}
     return coded.select(F.col(spec.id).cast("bigint").alias("id"),
-                        F.array(*codes).alias("cat_codes"))
+                        F.array(*[code[c] for c in spec.categorical]).alias("cat_codes"))
 
 
 def decode_categories(train: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:

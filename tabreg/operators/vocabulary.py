@@ -10,7 +10,8 @@ map side, then a shuffle of distinct ``(feature, value)`` pairs only). Encoding
 projection, so claim rows never leave their partition: literal lookup maps for columns
 with few values, and for wide columns inside ``CategoryEncoderModel`` a hash-table lookup
 (``StringIndexerModel`` built from the same labels). The labels are bounded by
-``max_entries`` and checked before anything is built; ``encode_by_join`` serves larger ones.
+``max_entries`` and checked before anything is built; ``encoding.encode_categories`` joins
+columns that are too wide for that.
 """
 
 from __future__ import annotations
@@ -83,6 +84,22 @@ def number_values(values: DataFrame, order: str = ALPHABETICAL) -> DataFrame:
     return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
+def number_sorted_values(values: DataFrame) -> DataFrame:
+    """The same codes as ``number_values`` by value, for columns of any number of values.
+
+    The values are sorted across the cluster and kept; a code is the position within the
+    sorted piece plus the feature's values in the pieces before it.
+    """
+    pieces = (values.repartitionByRange("feature", "value")
+              .withColumn("piece", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy("feature").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.groupBy("feature", "piece").count().select(
+        "feature", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("feature", "piece").orderBy("value"))
+    return pieces.withColumn("place", place).join(starts, ["feature", "piece"]).select(
+        "feature", "value", (F.col("start") + F.col("place") - 1).cast("int").alias("code"))
+
+
 def vocabulary(df: DataFrame, spec: TableSpec = CLAIMS, order: str = ALPHABETICAL,
                with_counts: bool = True) -> DataFrame:
     """(feature, value, [n,] code) learnt from a claim table.
@@ -104,7 +121,7 @@ def collect_labels(vocab: DataFrame, features: list[str],
             .orderBy("feature", "code").limit(max_entries + 1).collect())
     if len(rows) > max_entries:
         raise ValueError(
-            f"vocabulary has more than {max_entries} entries; encode with encode_by_join")
+            f"vocabulary has more than {max_entries} entries; encode with encode_categories")
     by_feature: dict[str, list[str]] = {f: [] for f in features}
     for r in rows:
         if r["feature"] in by_feature:
@@ -251,20 +268,3 @@ def fit_encoder(train: DataFrame, spec: TableSpec = CLAIMS, order: str = ALPHABE
     cols = list(spec.categorical)
     return CategoryEncoder(inputCols=cols, outputCols=[c + suffix for c in cols], order=order,
                            idCol=spec.id, maxCategories=max_categories).fit(train)
-
-
-def encode_by_join(df: DataFrame, vocab: DataFrame, spec: TableSpec = CLAIMS,
-                   suffix: str = "_code") -> DataFrame:
-    """Encoding for vocabularies too large for literal maps: one left join per column.
-
-    Each column's slice of the vocabulary is joined on value; Spark broadcasts a slice
-    when its measured size is under the broadcast threshold and shuffles otherwise.
-    """
-    out = df
-    for c in spec.categorical:
-        lookup = (vocab.where(F.col("feature") == c)
-                  .select(F.col("value").alias(f"__v_{c}"), F.col("code").alias(c + suffix)))
-        out = (out.join(lookup, F.coalesce(F.col(c), F.lit("")) == F.col(f"__v_{c}"), "left")
-               .drop(f"__v_{c}")
-               .withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(0)).cast("int")))
-    return out

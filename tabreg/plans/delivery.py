@@ -34,6 +34,11 @@ def delivery_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_row_counts(claim_lines(spark, folder))
 
 
+def delivery_load_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each delivery file's date to the loading of its lines."""
+    return delivery.delivery_load_delay(claim_lines(spark, folder))
+
+
 def write_ingest(spark: SparkSession, lines: DataFrame, out: str) -> dict:
     """Write typed claims, quarantine and a one-row report under ``out``; return the report."""
     typed, quarantine = delivery.ingest(lines)

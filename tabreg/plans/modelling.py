@@ -55,16 +55,19 @@ def predict_claim_losses(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def model_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Save the fitted scoring model, load it back and score with both copies."""
-    train, score = claim_train(spark, folder), claim_score(spark, folder)
-    model = fit_scoring_model(train)
+    """Save the fitted scoring model, load it in a fresh session and score with both copies.
+
+    The fresh session shares nothing with this one but the stored files; its predictions come
+    back as a stored table too.
+    """
+    model = fit_scoring_model(claim_train(spark, folder))
     path = path or work_path(spark, "model")
     model.write().save(path)
-    loaded = PipelineModel.load(path)
-    rows = distinct_claims(score).cache()
-    before = M.score(model, rows).withColumnRenamed("loss", "loss_before")
-    after = M.score(loaded, rows).withColumnRenamed("loss", "loss_after")
-    return before.join(after, "id")
+    fresh, scored = spark.newSession(), work_path(spark, "reloaded-scores")
+    loaded = PipelineModel.read().session(fresh).load(path)
+    M.score(loaded, distinct_claims(claim_score(fresh, folder))).write.parquet(scored)
+    before = M.score(model, distinct_claims(claim_score(spark, folder))).withColumnRenamed("loss", "loss_before")
+    return before.join(spark.read.parquet(scored).withColumnRenamed("loss", "loss_after"), "id")
 
 
 def write_predictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -104,6 +104,13 @@ def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.encode_categories(claim_train(spark, folder), claim_score(spark, folder))
 
 
+def encode_by_join(spark: SparkSession, folder: str, most_looked_up: int = 50) -> DataFrame:
+    """The same codes, with every column of more than ``most_looked_up`` values joined with its
+    vocabulary instead of looked up in memory."""
+    return encoding.encode_categories(claim_train(spark, folder), claim_score(spark, folder),
+                                      most_looked_up=most_looked_up)
+
+
 def decode_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Training claims encoded and decoded back to their values."""
     return encoding.decode_categories(claim_train(spark, folder))

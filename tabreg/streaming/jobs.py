@@ -2,13 +2,15 @@
 
 Each job keeps its progress in a checkpoint folder, so it restarts after a stop without
 losing or repeating input. Sinks are exactly-once: either Spark's file sink (its commit
-log) or ``foreachBatch`` writes keyed by the batch id and replaced when a batch is
-replayed. The registered forms read the stored tables as a stream, run until all input is
+log) or ``foreachBatch`` writes keyed by the batch id, whose readers ignore the repeats of a
+replayed batch. The registered forms read the stored tables as a stream, run until all input is
 processed (``availableNow``) and return the final table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 from tabreg.operators.claims import distinct_claims
 from tabreg.plans import models as M
 from tabreg.plans.modelling import fit_scoring_model
-from tabreg.session import path_is_dir, work_path
+from tabreg.session import path_exists, path_is_dir, work_path
 from tabreg.sources import delivery
 from tabreg.sources.ledger import KEY
-from tabreg.sources.tables import CLAIM_LINES, CLAIM_SCORE, TRIAL_LEDGER, table_path
+from tabreg.sources.tables import CLAIM_LINES, CLAIM_SCORE, CLAIM_TRAIN, TRIAL_LEDGER, table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
@@ -48,8 +50,8 @@ def _run(writer, checkpoint: str) -> None:
 def ingest_stream(lines: DataFrame, out: str):
     """Stage valid typed lines and quarantined lines per micro-batch under ``out``.
 
-    Each batch is written to its own ``batch=<id>`` folder and replaced if replayed, so a
-    restart never duplicates a batch.
+    Each batch is written to its own ``batch=<id>`` folder. A replayed batch may add its lines
+    again; ``compact_ingest`` and ``quarantined_lines`` count a line once.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -58,12 +60,17 @@ def ingest_stream(lines: DataFrame, out: str):
             "file_name", "line_no", "loaded_at", *delivery.typed_columns())
         bad = t.where(F.col("status") == delivery.INVALID).select(
             "file_name", "line_no", F.col("text").alias("line"), "reason", "loaded_at")
-        valid.write.mode("overwrite").parquet(f"{out}/staging/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        valid.write.mode("append").parquet(f"{out}/staging/batch={batch_id}")
+        bad.write.mode("append").parquet(f"{out}/quarantine/batch={batch_id}")
 
     return lines.writeStream.foreachBatch(write_batch)
 
 
+def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined lines of all batches, each once."""
+    return spark.read.parquet(f"{out}/quarantine").drop("batch").dropDuplicates(["file_name", "line_no", "line"])
+
+
 def compact_ingest(spark: SparkSession, out: str) -> DataFrame:
     """The typed claim table from all staged batches: one row per id, earliest line."""
     staged = spark.read.parquet(f"{out}/staging")
@@ -78,8 +85,9 @@ def stream_ingest_claim_lines(spark: SparkSession, folder: str, out: str | None
     """Ingest delivery lines as a stream; the final table equals the batch ingest."""
     out = out or work_path(spark, "stream-ingest")
     _run(ingest_stream(table_stream(spark, folder, CLAIM_LINES), out), f"{out}/_checkpoint")
-    compact_ingest(spark, out).write.mode("overwrite").parquet(f"{out}/claims")
-    return spark.read.parquet(f"{out}/claims")
+    claims = f"{out}/claims-{uuid.uuid4().hex[:12]}"
+    compact_ingest(spark, out).write.parquet(claims)
+    return spark.read.parquet(claims)
 
 
 def ledger_stream(records: DataFrame) -> DataFrame:
@@ -120,12 +128,15 @@ def stream_best_trial_per_experiment(spark: SparkSession, folder: str, out: str
     out = out or work_path(spark, "stream-best")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/best")
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{out}/best")
 
     writer = (best_trial_state(table_stream(spark, folder, TRIAL_LEDGER)).writeStream
               .outputMode("complete").foreachBatch(write_batch))
     _run(writer, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/best").select(
+    states = spark.read.parquet(f"{out}/best")
+    last = states.agg(F.max("batch")).first()[0]
+    # A replayed batch writes the same rows again.
+    return states.where(F.col("batch") == last).dropDuplicates(["experiment"]).select(
         "experiment", F.col("n_trials").cast("bigint"), F.col("n_failed").cast("bigint"),
         F.col("b.cv_mae").alias("best_cv_mae"), F.col("b.source").alias("best_source"),
         F.col("b.trial_id").alias("best_trial_id"), F.col("b.features").alias("best_features"))
@@ -136,10 +147,29 @@ def score_stream(claims: DataFrame, model: PipelineModel) -> DataFrame:
     return M.score(model, claims.dropDuplicates(["id"]))
 
 
+def scoring_model(spark: SparkSession, folder: str, out: str) -> PipelineModel:
+    """The model kept under ``out``, fitted on labelled claims and saved there the first time.
+
+    ``out/models`` names a model once it is saved completely, so a stop while saving only
+    means that the next run fits it again.
+    """
+    names = f"{out}/models"
+    if path_exists(spark, names):
+        saved = spark.read.schema("name string").parquet(names).orderBy("name").first()
+        if saved is not None:
+            return PipelineModel.load(f"{out}/{saved['name']}")
+    name = f"model-{uuid.uuid4().hex[:12]}"
+    model = fit_scoring_model(spark.read.parquet(table_path(folder, CLAIM_TRAIN)))
+    model.write().save(f"{out}/{name}")
+    spark.createDataFrame([(name,)], "name string").write.mode("append").parquet(names)
+    return model
+
+
 def stream_score_claims(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Score streamed unlabelled claims with a model fitted once on labelled claims."""
+    """Score streamed unlabelled claims with a model fitted once on labelled claims. A restart
+    on the same ``out`` loads that model again."""
     out = out or work_path(spark, "stream-score")
-    model = fit_scoring_model(spark.read.parquet(table_path(folder, "claim_train")))
+    model = scoring_model(spark, folder, out)
     writer = (score_stream(table_stream(spark, folder, CLAIM_SCORE), model).writeStream
               .format("parquet").option("path", f"{out}/predictions").outputMode("append"))
     _run(writer, f"{out}/_checkpoint")

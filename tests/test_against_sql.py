@@ -25,6 +25,7 @@ JOBS = {
     "vocabulary_alphabetical": profiling.vocabulary_alphabetical,
     "vocabulary_frequency": profiling.vocabulary_frequency,
     "encode_categories": profiling.encode_categories,
+    "delivery_load_delay": delivery.delivery_load_delay,
     "decode_categories": profiling.decode_categories,
     "one_hot_encode": profiling.one_hot_encode,
     "design_matrix": profiling.design_matrix,
@@ -77,3 +78,9 @@ def test_job_matches_sql(spark, name, scale):
     want, want_cols = duckdb_result(folder, statement(name))
     assert [(f.name, sql_type(f.dataType.simpleString())) for f in df.schema.fields] == want_cols
     assert_same_rows(df.collect(), want)
+
+
+def test_joined_codes_match_sql(spark):
+    folder = data_dir("odd")
+    want, _ = duckdb_result(folder, statement("encode_categories"))
+    assert_same_rows(profiling.encode_by_join(spark, folder, most_looked_up=3).collect(), want)

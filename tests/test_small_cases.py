@@ -191,18 +191,19 @@ def test_conflicting_copies_are_found_even_when_nulls_shift(spark):
         P.validate_claim_rows({"t": df}, spec).collect()
 
 
-def test_join_encoder_equals_lookup_maps(spark):
-    from tabreg.operators.vocabulary import encode_by_join, encode_column
-    spec = TableSpec(id="id", categorical=("c",), continuous=(), label="")
-    train = _values(spark, ["B", "B", "AA", None, "A"])
-    vocab = vocabulary(train, spec, with_counts=False)
-    (labels,) = collect_labels(vocab, ["c"])
-    target = _values(spark, ["Z", "AA", None, "B"])
-    a = {r.id: r.c_code for r in encode_by_join(target, vocab, spec).collect()}
-    b = {r.id: r.k for r in target.select("id", encode_column(F.col("c"), labels).alias("k"))
-         .collect()}
-    # null reads as the empty string, the first value in string order
-    assert a == b == {0: 0, 1: 2, 2: 0, 3: 3}
+def test_joined_codes_equal_looked_up_codes(spark):
+    from tabreg.operators.encoding import encode_categories
+    spec = TableSpec(id="id", categorical=("c", "d"), continuous=(), label="")
+    schema = "id bigint, c string, d string"
+    train = spark.createDataFrame(
+        [(i, f"v{i * 7 % 500}", None if i % 50 == 0 else "AB"[i % 2]) for i in range(500)], schema)
+    target = spark.createDataFrame([(1, "v3", "B"), (1, "v3", "B"), (2, None, None), (3, "V3", "b"),
+                                    (4, "v499", "A")], schema)
+    want = {1: [sorted(f"v{i}" for i in range(500)).index("v3"), 2], 2: [0, 0], 3: [0, 0],
+            4: [sorted(f"v{i}" for i in range(500)).index("v499"), 1]}
+    for most in (1000, 10, 0):
+        rows = encode_categories(train, target, spec, most).collect()
+        assert len(rows) == 4 and {r.id: r.cat_codes for r in rows} == want
 
 
 def test_delimited_files_round_trip(spark, scratch):

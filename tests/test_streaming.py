@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from tabreg.plans import delivery, modelling
 from tabreg.sources.ledger import KEY
 from tabreg.sources.tables import claim_lines, trial_ledger
@@ -61,3 +62,11 @@ def test_stream_scores_equal_batch_scores(spark, sf, scratch):
     want = jobs.batch_scores(spark, sf, model)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_restarted_scoring_uses_the_saved_model(spark, scratch, monkeypatch):
+    folder = data_dir("sf0.001")
+    first = jobs.stream_score_claims(spark, folder, out=f"{scratch}/s").collect()
+    monkeypatch.setattr(jobs, "fit_scoring_model", None)
+    again = jobs.stream_score_claims(spark, folder, out=f"{scratch}/s").collect()
+    assert sorted(first) == sorted(again)
