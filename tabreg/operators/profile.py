@@ -101,8 +101,11 @@ def fold_mean_metric(train: DataFrame, spec: TableSpec = CLAIMS, k: int = 3,
 
 
 def preview_rows(train: DataFrame, n: int = 5, spec: TableSpec = CLAIMS) -> DataFrame:
-    """The n smallest distinct ids, packed; a top-k that merges per-partition heads."""
-    return packed(distinct_claims(train, spec), spec).orderBy("id").limit(n)
+    """The claims with the n smallest distinct ids, packed. The ids are found first, from their
+    column alone; only those n are sent to the scan of whole rows."""
+    ids = train.select(spec.id).distinct().orderBy(spec.id).limit(n)
+    first = train.join(F.broadcast(ids), spec.id, "left_semi")
+    return packed(distinct_claims(first, spec), spec).orderBy("id")
 
 
 def approx_category_cardinality(tables: dict[str, DataFrame], spec: TableSpec = CLAIMS,

@@ -43,30 +43,15 @@ def distinct_values(df: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
     return long_categories(df, spec, keep_id=False).distinct()
 
 
-def value_counts(df: DataFrame, spec: TableSpec = CLAIMS, dedupe: bool = True) -> DataFrame:
+def value_counts(df: DataFrame, spec: TableSpec = CLAIMS) -> DataFrame:
     """(feature, value, n): number of distinct claims holding each value.
 
-    Rows sharing an id are exact copies, so the count over all rows overstates a value by
-    ``copies - 1`` for each repeated id holding it. The all-row counts are partial
-    aggregates of the long form; only ids are shuffled to find repeated ones, and only
-    the rows of repeated ids are reduced and counted again for the correction. No full
-    claim row crosses the network unless its id is repeated.
+    One scan: claims are cut to one row per id over the needed columns, then counted in long
+    form with partial aggregates.
     """
-    all_rows = long_categories(df, spec, keep_id=False).groupBy("feature", "value").agg(
-        F.count(F.lit(1)).alias("n_all"))
-    if not dedupe:
-        return all_rows.withColumnRenamed("n_all", "n")
-    repeated = (df.groupBy(spec.id).agg(F.count(F.lit(1)).alias("__copies"))
-                .where(F.col("__copies") > 1))
-    extra = distinct_claims(df.join(repeated.select(spec.id), spec.id, "left_semi"), spec) \
-        .join(repeated, spec.id)
-    wide = extra.select((F.col("__copies") - 1).alias("__surplus"),
-                        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in spec.categorical])
-    surplus = (wide.unpivot(["__surplus"], list(spec.categorical), "feature", "value")
-               .groupBy("feature", "value").agg(F.sum("__surplus").alias("n_over")))
-    return (all_rows.join(surplus, ["feature", "value"], "left")
-            .select("feature", "value",
-                    (F.col("n_all") - F.coalesce(F.col("n_over"), F.lit(0))).alias("n")))
+    claims = distinct_claims(df.select(spec.id, *spec.categorical), spec)
+    return long_categories(claims, spec, keep_id=False).groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("n"))
 
 
 def number_values(values: DataFrame, order: str = ALPHABETICAL) -> DataFrame:
