@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabreg.session import work_path
 from tabreg.sources import delivery
 from tabreg.sources.tables import claim_lines
+from tabreg.spec import CLAIMS
 
 
 def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +59,19 @@ def ingest_claim_lines(spark: SparkSession, folder: str, out: str | None = None)
     out = out or work_path(spark, "ingest")
     write_ingest(spark, claim_lines(spark, folder), out)
     return spark.read.parquet(f"{out}/claims")
+
+
+def ingest_claim_files(spark: SparkSession, labelled: str, unlabelled: str,
+                       out: str | None = None) -> DataFrame:
+    """Typed claims of two folders of text files: labelled ones separated by ``;`` and
+    unlabelled ones by ``,`` without a loss.
+
+    Writes the tables ``claims`` and ``quarantine`` under ``out``, each partitioned by kind
+    (labelled or unlabelled), and returns the claims as read back."""
+    out = out or work_path(spark, "files")
+    for kind, path, spec in (("labelled", labelled, CLAIMS), ("unlabelled", unlabelled, delivery.UNLABELLED)):
+        claims, quarantine = delivery.ingest_files(spark, path, spec)
+        claims.drop("line_no").write.parquet(f"{out}/claims/kind={kind}")
+        quarantine.write.parquet(f"{out}/quarantine/kind={kind}")
+    return spark.read.parquet(f"{out}/claims").select(
+        F.col("kind").cast("string").alias("kind"), "id", "cats", "conts", "loss")

@@ -220,7 +220,7 @@ def test_delimited_files_round_trip(spark, scratch):
     with open(f"{path}/part2.csv", "w") as f:
         f.write(spec.header + "\r\n" + rows[2] + "\r\n" + "4;A;B\r\n")
     got = {r.id: (r.cats, r.conts, r.loss)
-           for r in delivery.read_claims(spark, path, spec).collect()}
+           for r in delivery.ingest_files(spark, path, spec)[0].collect()}
     assert got == {1: (["A", None, "C"], [0.5, 0.001], 10.5),
                    2: (["B", "B", "C"], [None, 0.25], None),
                    3: (["x", "y", "z"], [0.1, 0.2], 3.0)}
@@ -228,7 +228,7 @@ def test_delimited_files_round_trip(spark, scratch):
     os.makedirs(spath)
     with open(f"{spath}/s.csv", "w") as f:
         f.write(unlabelled.header + "\n9,A,B,C,0.5,0.5\n")
-    (row,) = delivery.read_claims(spark, spath, unlabelled).collect()
+    (row,) = delivery.ingest_files(spark, spath, unlabelled)[0].collect()
     assert (row.id, row.cats, row.conts) == (9, ["A", "B", "C"], [0.5, 0.5])
 
 
