@@ -111,12 +111,13 @@ def preview_rows(train: DataFrame, n: int = 5, spec: TableSpec = CLAIMS) -> Data
 def approx_category_cardinality(tables: dict[str, DataFrame], spec: TableSpec = CLAIMS,
                                 log_entries: int = 14) -> DataFrame:
     """Each column's distinct values per table, from theta sketches of 2^log_entries hashes:
-    exact for fewer values than that, else within about 1%."""
+    exact for fewer values than that, else within about 1%. The sketches skip empty strings, so
+    each value is counted behind a mark."""
     parts = [long_categories(df, spec, keep_id=False).withColumn("table_name", F.lit(name))
              for name, df in tables.items()]
     return (reduce(DataFrame.unionByName, parts)
             .groupBy("table_name", "feature")
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("value", log_entries)).alias("approx_distinct")))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "value"), log_entries)).alias("approx_distinct")))
 
 
 DEFAULT_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
