@@ -149,3 +149,8 @@ def surrogate_loo_by_alpha(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted error of the best and worst proposals, and whether each was tried."""
     return surrogate.surrogate_predict(trial_ledger(spark, folder))
+
+
+def surrogate_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well earlier days' trials predicted each day's CV errors, per experiment."""
+    return surrogate.surrogate_backtest(trial_ledger(spark, folder))
