@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.llm import contamination, identifiers, mixing, quality, simhash, tables
+from tabreg.llm import contamination, identifiers, mixing, quality, simhash, tables, tokens
 from tabreg.session import work_path
 
 
@@ -40,7 +40,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mixture: documents by source weight, with the epoch that reads them."""
-    return mixing.mix_sources(docs)
+    return mixing.mix_sources(docs, tokens=tokens.token_lengths("text"))
 
 
 STAGES = [

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.llm import tables
+from tabreg.llm.tokens import token_lengths
 from tabreg.session import checkpoint_dir
 
 LEVELS = ("domain", "lang", "source")
@@ -140,4 +141,5 @@ def mix_sources(docs: DataFrame, budget: int | None = None, weights: Mapping[str
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents, and in which epochs, make up the training mixture."""
-    return mix_sources(tables.documents(spark, folder)).select("doc_id", "lang", "source", "epoch")
+    mixed = mix_sources(tables.documents(spark, folder), tokens=token_lengths("text"))
+    return mixed.select("doc_id", "lang", "source", "epoch")

@@ -16,6 +16,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabreg.llm import tables
 from tabreg.llm.words import text_slices
@@ -73,6 +74,33 @@ def count_tokens(docs: DataFrame, model_file: str, cache: str) -> DataFrame:
     return docs.select("doc_id", size, digest).join(stored, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
+def default_model() -> str:
+    """The model file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+
+
+def token_lengths(text: Column | str, model_file: str | None = None) -> Column:
+    """Tokens of a text, the same number as ``count_tokens`` gives; none for null.
+
+    Counts where the text is read, without a cache: no text is moved or joined. For jobs that
+    need the number beside a row's other columns and see each text once.
+    """
+    model = Path(model_file or default_model()).read_bytes()
+
+    @F.arrow_udf(T.LongType())
+    def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import sentencepiece
+
+        encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+        for texts in batches:
+            found: list[int] = []
+            for part in text_slices(pa.record_batch({"text": texts}), "text"):
+                found += map(len, encoder.encode([t or "" for t in part["text"].to_pylist()], num_threads=1))
+            yield pa.array(found, pa.int64())
+
+    return lengths(text)
+
+
 def token_report(spark: SparkSession, folder: str, model_file: str | None = None,
                  cache: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context limit.
@@ -80,6 +108,6 @@ def token_report(spark: SparkSession, folder: str, model_file: str | None = None
     Without ``model_file`` the model is taken from the folder in TOKENIZER_DIR; without
     ``cache`` the run starts with an empty one of its own.
     """
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    model_file = model_file or default_model()
     counts = count_tokens(tables.documents(spark, folder), model_file, cache or work_path(spark, "token-counts"))
     return counts.select("*", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))

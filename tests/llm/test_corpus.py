@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tabreg.llm import contamination, mixing, passages, simhash
+from tabreg.llm import contamination, mixing, passages, simhash, tokens
 
 SCHEMA = "doc_id long, text string"
 
@@ -127,6 +127,20 @@ def test_mixture_is_a_repeatable_prefix_of_each_source(spark):
     assert taken(0) == set() and mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_weights_hold_in_tokens_for_texts_without_spaces(spark, scratch):
+    draw = random.Random(4)
+    rows = [(i, (" " if i % 2 else "").join(draw.choice("abcdefgh") for _ in range(200)), "xy"[i % 2], "s") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    sizes = {r.doc_id: r.n for r in docs.select("doc_id", tokens.token_lengths("text").alias("n")).collect()}
+    for mixed in (mixing.source_mixture(spark, scratch), corpus_pipeline.mix_to_weights(spark, docs, scratch)):
+        taken = {"x": 0, "y": 0}
+        for r in mixed.collect():
+            taken[r.lang] += sizes[r.doc_id]
+        half = sum(sizes.values()) / 2
+        assert all(half - max(sizes.values()) <= n <= half + 1 for n in taken.values())
+
+
 def test_pipeline_stages_accept_odd_rows(spark, scratch):
     good = " ".join(f"word{i}" for i in range(60))
     rows = [(1, good, "en", "s", 1), (2, good, None, None, None), (None, None, None, None, None), (3, "", "en", "s", 0),
