@@ -19,6 +19,8 @@ FEWEST_WORDS = 10
 MOST_COVERED = 20
 #: Longest repeated passage, in percent of the text's words.
 LONGEST_REPEAT = 10
+#: Longest repeated passage in words, which is the tighter limit for long texts.
+LONGEST_REPEAT_WORDS = 50
 SYMBOLS = "#*$%&|<>"
 
 FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
@@ -80,8 +82,10 @@ def fails_base(m: Column) -> Column:
 
 
 def passes(m: Column) -> Column:
-    """The verdict: base rules hold and no single passage recurs over too much of the text."""
-    return ~fails_base(m) & (m["longest_repeat"] * 100 <= m["n_words"] * LONGEST_REPEAT)
+    """The verdict: base rules hold and no single passage that recurs is too long, in words or
+    for its text."""
+    return (~fails_base(m) & (m["longest_repeat"] * 100 <= m["n_words"] * LONGEST_REPEAT)
+            & (m["longest_repeat"] <= LONGEST_REPEAT_WORDS))
 
 
 def filter_documents(docs: DataFrame, text: str = "text") -> DataFrame:
