@@ -53,15 +53,25 @@ DIGIT_WORDS = [
 _SPOKEN = {w: str(i) for i, ws in enumerate(DIGIT_WORDS) for w in ws.split()}
 _SPOKEN |= {"dot": ".", "punkt": ".", "point": ".", "punto": ".", "plus": "+"}
 _TOKEN = "(?:" + "|".join(sorted(_SPOKEN, key=len, reverse=True)) + r"|[0-9]{1,4})(?!\w)"
+_PLAIN_DOMAIN = r"(?:[a-z0-9-]++\.)+[a-z]{2,}+(?![a-z0-9-])"
+#: A domain with a disguised dot, perhaps after plain ones.
+_SPELLED_DOMAIN = (r"[a-z0-9-]++(?:\.[a-z0-9-]++)*+"
+                   r"(?:[ \t]+dot[ \t]+|[ \t]*[(\[{][ \t]*(?:dot|\.)[ \t]*[)\]}][ \t]*)[a-z]")
 _PIECE = re.compile(
     r"(?P<hidden>[­​-‏⁠﻿]+)"
     r"|(?P<at>[ \t]*(?:\([ \t]*(?:at|@)[ \t]*\)|\[[ \t]*(?:at|@)[ \t]*\]|\{[ \t]*(?:at|@)[ \t]*\})[ \t]*"
-    r"|[ \t]+at[ \t]+(?!(?:an?|the|this|that|my|your|his|her|its|our|their)[ \t])(?=[a-z0-9-]+(?:[ \t]+dot[ \t]+|[ \t]*[(\[{][ \t]*(?:dot|\.)[ \t]*[)\]}][ \t]*)[a-z]))"
+    rf"|[ \t]+(?:at[ \t]+(?:(?!(?:an?|the|this|that|my|your|his|her|its|our|their)[ \t])(?={_SPELLED_DOMAIN})"
+    rf"|(?P<bare>(?={_PLAIN_DOMAIN})))|@[ \t]+(?={_PLAIN_DOMAIN}|{_SPELLED_DOMAIN})))"
     r"|(?P<dot>[ \t]*(?:\([ \t]*(?:dot|\.)[ \t]*\)|\[[ \t]*(?:dot|\.)[ \t]*\]|\{[ \t]*(?:dot|\.)[ \t]*\})[ \t]*"
     r"|[ \t]+dot[ \t]+(?=[a-z0-9]))"
     rf"|(?P<spoken>(?<!\w){_TOKEN}(?:[ \t,-]{{1,2}}{_TOKEN})+)",
     re.IGNORECASE)
 _WORD = re.compile(r"\w+")
+_LONGEST_LOCAL = 64
+#: A last word that is a mailbox rather than prose: it holds a dot, digit or underscore, and is
+#: no number, time of day or ordinal.
+_MAILBOX = re.compile(r"(?<![\w.%+-])(?![0-9.]*(?:[ap]m|st|nd|rd|th)?\Z)(?=[a-z%+-]*[0-9._])[a-z0-9._%+-]*[a-z0-9_]\Z",
+                      re.IGNORECASE | re.ASCII)
 
 
 class Span(NamedTuple):
@@ -143,6 +153,10 @@ def normalise(text: str) -> Normalised | None:
 
     for m in _PIECE.finditer(plain):
         put(plain[done:m.start()], done, m.start(), True)
+        done = m.start()
+        # A mailbox may itself have had a dot undone, so its last pieces count together.
+        if m["bare"] is not None and not _MAILBOX.search("".join(x[-_LONGEST_LOCAL:] for x in out[-3:])):
+            continue
         if m.lastgroup == "spoken":
             for w in _WORD.finditer(plain, m.start(), m.end()):
                 put(_SPOKEN.get(w[0].lower(), w[0]), w.start(), w.end(), False)
