@@ -18,3 +18,8 @@ def benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def labels(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings of some documents: doc_id, quality (0/1), toxic (0/1)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per vector: vec_id, embedding, label."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
