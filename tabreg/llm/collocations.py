@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabreg.llm import tables
 from tabreg.llm.words import Words, hash_runs, hash_words, mix, text_bytes, text_slices
-from tabreg.session import checkpoint_dir
+from tabreg.session import work_path
 
 LONGEST = 4
 LEAST_COUNT = 30
@@ -34,7 +34,7 @@ PHRASES_PER_LANG = 2000
 SEPARATORS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
 #: One in so many runs of words is a trigger; without any, a chunk still ends after so many words.
-TRIGGER = 16
+TRIGGER = 64
 LONGEST_CHUNK = 1024
 #: Bits of the map of frequent phrases: 8 MB.
 MAP_BITS = 1 << 26
@@ -182,8 +182,9 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     A null text counts as empty and a null lang as ``und``. Repeated rows count repeatedly,
     and other columns are ignored. Texts may have any length.
     """
-    checkpoint_dir(docs.sparkSession)
-    chunks = chunk_dictionary(docs, longest - 1).checkpoint()
+    written = work_path(docs.sparkSession, "chunks")
+    chunk_dictionary(docs, longest - 1).write.parquet(written)
+    chunks = docs.sparkSession.read.parquet(written)
     marks, levels = None, []
     for length in range(1, longest + 1):
         levels.append(_frequent(chunks, length, marks, least).checkpoint())
