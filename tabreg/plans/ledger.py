@@ -87,6 +87,15 @@ def append_trials(spark: SparkSession, folder: str, store: str | None = None) ->
     return ledger_view(ledger.rows())
 
 
+def compact_ledger(spark: SparkSession, store: str, experiments: list[str] | None = None) -> DataFrame:
+    """Merge a ledger store's small appends and drop retried writes, for all experiments or
+    those given; returns the store's rows as they lie there."""
+    ledger = TrialLedger(spark, store)
+    ledger.compact(experiments)
+    return ledger.rows().select("experiment", "source", "trial_id", "strategy", "features",
+                                "cv_mae", "train_mae", "logged_at")
+
+
 def import_trial_logs(spark: SparkSession, folder: str, store: str | None = None,
                       experiment: str = "imported_logs") -> DataFrame:
     """Trial records parsed from raw log texts, appended to a ledger store under
@@ -109,8 +118,6 @@ def merge_group_masks(spark: SparkSession, folder: str) -> DataFrame:
     return logs.merge_group_masks_of_logs(trial_logs(spark, folder))
 
 
-
-
 def surrogate_ridge(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
     """Ridge surrogate weights and intercept per experiment."""
     return surrogate.surrogate_weights(trial_ledger(spark, folder), alpha)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -61,3 +62,29 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 def path_is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a new text file; False if the file exists, which the file system decides at once."""
+    fs, hpath = _file_system(spark, path)
+    fs.mkdirs(hpath.getParent())
+    try:
+        out = fs.create(hpath, False)
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _file_system(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -5,7 +5,8 @@ one ``source`` and numbers its trials upwards. Stored rows are partitioned by ex
 so reading one experiment prunes every other partition. Plain Parquet has no
 transactions, so appends are made idempotent instead: a batch writes only keys the store
 does not hold yet, and readers count a key once, so a retried write adds nothing.
-Repeated subsets under different keys are data and are kept.
+Repeated subsets under different keys are data and are kept. Many small appends are merged
+now and then by ``TrialLedger.compact`` (see ``compaction``).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from tabreg.functions.subsets import normalized
 from tabreg.session import path_exists
+from tabreg.sources import compaction
 
 KEY = ["experiment", "source", "trial_id"]
 
@@ -42,6 +44,9 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 STORED_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
+#: As stored: the partition column comes last.
+STORED_SCHEMA = T.StructType([f for f in LEDGER_SCHEMA.fields if f.name != "experiment"]
+                             + [LEDGER_SCHEMA["experiment"]])
 
 
 def conform(df: DataFrame) -> DataFrame:
@@ -71,9 +76,13 @@ class TrialLedger:
     def _store_df(self) -> DataFrame | None:
         if not path_exists(self.spark, self.store):
             return None
-        return self.spark.read.schema(
-            T.StructType([f for f in LEDGER_SCHEMA.fields if f.name != "experiment"]
-                         + [LEDGER_SCHEMA["experiment"]])).parquet(self.store)
+        return compaction.current_rows(self.spark, self.store, STORED_SCHEMA)
+
+    def compact(self, experiments: list[str] | None = None) -> DataFrame:
+        """Rewrite the stored partitions of experiments (all by default) with one row per key
+        in few files. Returns rows and files of each experiment before and after."""
+        return compaction.compact(self.spark, self.store, STORED_SCHEMA, KEY, experiments,
+                                  {"features": F.array_sort("features")})
 
     def rows(self, experiment: str | None = None, stored: bool = True) -> DataFrame:
         """All rows (retries included), optionally of one experiment or of the base tables only."""
