@@ -3,8 +3,9 @@
 Benchmark items are cut into windows of ``WINDOW`` words (a shorter item is one window). The
 hashes of those windows form a set that is sent to every task and held against the hash of
 every window of every document; the few that hit are verified by joining on the window's
-actual words. A benchmark with more windows than ``LARGEST_SET`` is not sent around: then the
-join alone decides, with the same result. Everything runs as DataFrame expressions.
+actual words. A benchmark with more windows than ``LARGEST_SET`` is sent around as a bit map of
+a fixed size, which marks the hashes modulo that size. It lets some other windows through, and
+the join sorts them out, with the same result. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from tabreg.llm import tables
 WINDOW = 10
 #: Most window hashes that are sent to every task (8 bytes each).
 LARGEST_SET = 100_000
+#: Bits of the map that stands for a larger set: 8 MB.
+MAP_BITS = 1 << 26
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Digits, letters and everything beyond ASCII; in lower-cased and in original text.
@@ -57,12 +60,31 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
         F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
 
 
+def _hash_map(windows: DataFrame) -> DataFrame:
+    """One row with the bit map of all window hashes, 64 bits to a number."""
+    place = F.pmod("hash", F.lit(MAP_BITS))
+    set_bits = windows.select(F.shiftright(place, 6).alias("at"), F.expr("1L").alias("one"),
+                              place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+    set_bits = set_bits.groupBy("at").agg(F.expr("bit_or(shiftleft(one, bit))").alias("bits"))
+    every = windows.sparkSession.range(max(1, MAP_BITS // 64)).toDF("at").join(set_bits, "at", "left")
+    pairs = F.sort_array(F.collect_list(F.struct("at", F.coalesce("bits", F.lit(0)).alias("bits"))))
+    return every.agg(F.transform(pairs, lambda p: p["bits"]).alias("marks"))
+
+
+def _marked(value: Column) -> Column:
+    place = F.pmod(value, F.lit(MAP_BITS))
+    bits = F.get(F.col("marks"), F.shiftright(place, 6).cast("int"))
+    bit = F.call_function("shiftrightunsigned", bits, place.bitwiseAND(F.lit(63)).cast("int"))
+    return bit.bitwiseAND(F.lit(1)) == 1
+
+
 def _hits(words: Column, length: int, known: list[int] | None) -> Column:
-    """Start, length and words of the windows whose hash is known, or of all windows."""
-    starts = _starts(words, length)
-    if known is not None:
-        starts = F.filter(starts, lambda i: F.xxhash64(*_window(words, i, length)).isin(known))
-    return F.transform(starts, lambda i: F.struct(
+    """Start, length and words of the windows whose hash is known or marked."""
+    def hit(i: Column) -> Column:
+        value = F.xxhash64(*_window(words, i, length))
+        return _marked(value) if known is None else value.isin(known)
+
+    return F.transform(F.filter(_starts(words, length), hit), lambda i: F.struct(
         i.alias("start"), F.lit(length).alias("length"), F.concat_ws(" ", *_window(words, i, length)).alias("window")))
 
 
@@ -87,14 +109,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, largest_
     none = F.array().cast("array<struct<start:int,length:int,window:string>>")
     # Rows are numbered because neither doc_id nor text need be unique.
     rows = docs.select("doc_id", F.xxhash64("text").alias("digest"), plain_words("text").alias("words"))
+    if not small:
+        marks = F.broadcast(_hash_map(windows).withColumn("all", F.lit(1)))
+        rows = rows.withColumn("all", F.lit(1)).join(marks, "all")
     rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "digest",
                        F.size("words").cast("long").alias("n_words"),
                        (F.concat(*hits) if hits else none).alias("hits"))
     found = rows.select("row", "doc_id", "digest", "n_words", F.explode_outer("hits").alias("hit"))
-    texts = windows.select("window", "length", "item_ids")
+    texts = windows.select(F.col("window").alias("known"), F.col("length").alias("known_length"), "item_ids")
     texts = F.broadcast(texts) if small else texts
-    joined = found.join(texts, (F.col("hit.window") == texts["window"]) & (F.col("hit.length") == texts["length"]), "left")
-    span = F.when(texts["window"].isNotNull(), F.struct(F.col("hit.start").alias("start"), F.col("hit.length").alias("length")))
+    joined = found.join(texts, (F.col("hit.window") == F.col("known")) & (F.col("hit.length") == F.col("known_length")), "left")
+    span = F.when(F.col("known").isNotNull(), F.struct(F.col("hit.start").alias("start"), F.col("hit.length").alias("length")))
     return joined.groupBy("row", "doc_id", "digest", "n_words").agg(
         F.sort_array(F.collect_list(span)).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")).drop("row")

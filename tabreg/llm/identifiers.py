@@ -57,13 +57,18 @@ _PLAIN_DOMAIN = r"(?:[a-z0-9-]++\.)+[a-z]{2,}+(?![a-z0-9-])"
 #: A domain with a disguised dot, perhaps after plain ones.
 _SPELLED_DOMAIN = (r"[a-z0-9-]++(?:\.[a-z0-9-]++)*+"
                    r"(?:[ \t]+dot[ \t]+|[ \t]*[(\[{][ \t]*(?:dot|\.)[ \t]*[)\]}][ \t]*)[a-z]")
+#: Blanks before a bracketed sign. A run of blanks is tried once, at its start, so that long runs
+#: take linear time; a sign right behind another one has none left.
+_BLANKS = r"(?:(?<![ \t])[ \t]++)?+"
 _PIECE = re.compile(
     r"(?P<hidden>[­​-‏⁠﻿]+)"
-    r"|(?P<at>[ \t]*(?:\([ \t]*(?:at|@)[ \t]*\)|\[[ \t]*(?:at|@)[ \t]*\]|\{[ \t]*(?:at|@)[ \t]*\})[ \t]*"
-    rf"|[ \t]+(?:at[ \t]+(?:(?!(?:an?|the|this|that|my|your|his|her|its|our|their)[ \t])(?={_SPELLED_DOMAIN})"
-    rf"|(?P<bare>(?={_PLAIN_DOMAIN})))|@[ \t]+(?={_PLAIN_DOMAIN}|{_SPELLED_DOMAIN})))"
-    r"|(?P<dot>[ \t]*(?:\([ \t]*(?:dot|\.)[ \t]*\)|\[[ \t]*(?:dot|\.)[ \t]*\]|\{[ \t]*(?:dot|\.)[ \t]*\})[ \t]*"
-    r"|[ \t]+dot[ \t]+(?=[a-z0-9]))"
+    rf"|(?P<at>{_BLANKS}"
+    r"(?:\([ \t]*(?:at|@)[ \t]*\)|\[[ \t]*(?:at|@)[ \t]*\]|\{[ \t]*(?:at|@)[ \t]*\})[ \t]*"
+    rf"|(?<![ \t])[ \t]++(?:at[ \t]++(?:(?!(?:an?|the|this|that|my|your|his|her|its|our|their)[ \t])(?={_SPELLED_DOMAIN})"
+    rf"|(?P<bare>(?={_PLAIN_DOMAIN})))|@[ \t]++(?={_PLAIN_DOMAIN}|{_SPELLED_DOMAIN})))"
+    rf"|(?P<dot>{_BLANKS}"
+    r"(?:\([ \t]*(?:dot|\.)[ \t]*\)|\[[ \t]*(?:dot|\.)[ \t]*\]|\{[ \t]*(?:dot|\.)[ \t]*\})[ \t]*"
+    r"|(?<![ \t])[ \t]++dot[ \t]++(?=[a-z0-9]))"
     rf"|(?P<spoken>(?<!\w){_TOKEN}(?:[ \t,-]{{1,2}}{_TOKEN})+)",
     re.IGNORECASE)
 _WORD = re.compile(r"\w+")
