@@ -138,12 +138,14 @@ def holdout_tree_evaluation(spark: SparkSession, folder: str, depth: int = 5) ->
                  F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae")))
 
 
-def cv_decision_tree_grid(spark: SparkSession, folder: str, depths=(5, 10, 20)) -> DataFrame:
-    """Three-fold CV of trees over a depth grid; the best depth is refit on all rows."""
+def cv_decision_tree_grid(spark: SparkSession, folder: str, depths=(5, 10, 20),
+                          min_leaf: int = M.MIN_LEAF_ROWS) -> DataFrame:
+    """Three-fold CV of trees over a depth grid; the best depth is refit on all rows. A leaf
+    holds at least ``min_leaf`` claims."""
     train = claim_train(spark, folder)
     feats = M.ClaimFeatures.fit(train, max_cat_codes=20)
     frame = M.training_frame(train, feats)
-    tree = M.tree_estimator(bins=20)
+    tree = M.tree_estimator(bins=20, min_leaf=min_leaf)
     res = M.cross_validate(frame, ALL_FEATURES, tree, M.depth_grid(tree, list(depths)),
                            parallelism=len(depths))
     rows = [(int(d), float(m), i == res.best_index, res.train_mae if i == res.best_index

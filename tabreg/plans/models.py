@@ -3,8 +3,8 @@
 Feature columns are named by global id (``f0`` .. ``f129``): categorical codes carry
 nominal metadata when their arity is within the model's bins, so tree learners split
 them as categories, and a feature subset is simply the columns assembled. Continuous
-values are used as they are or bucketed; a missing value becomes -1, below every valid
-value, so trees can route it on its own.
+values are used as they are or bucketed; a missing value becomes -1 and a missing bucket the
+lowest whole number, below every valid value, so trees can route them on their own.
 
 Fits use ``pyspark.ml`` learners. Rows are laid out deterministically (hash partitioned
 by id, sorted within partitions) before seeded fits, so the same seed and input give the
@@ -34,6 +34,8 @@ from tabreg.operators.vocabulary import CategoryEncoder, CategoryEncoderModel, n
 from tabreg.spec import CLAIMS, TableSpec
 
 MISSING = -1.0
+# A missing bucket, below the bucket of any value.
+MISSING_BUCKET = -2**31
 SEED = 42
 # Smallest number of claims a tree leaf may hold. Leaves of single claims make deep trees
 # chase the heavy tail of the loss; ten keeps every depth of the grid better than the
@@ -96,7 +98,7 @@ class ClaimFeatures:
 
     def _bucket(self, c: str) -> Column:
         return F.coalesce((F.col(c).cast("double") * F.lit(self.bucket_k)).cast("int"),
-                          F.lit(int(MISSING)))
+                          F.lit(MISSING_BUCKET))
 
     def continuous_columns(self) -> list[Column]:
         out = []

@@ -42,10 +42,15 @@ def _id_list(text: Column) -> Column:
     return F.transform(F.filter(parts, lambda s: s != F.lit("")), lambda s: s.try_cast("int"))
 
 
+def _has_whole_ids(head: Column) -> Column:
+    lists = [_id_list(F.regexp_extract(head, FEATURES_PATTERN, k)) for k in (1, 2)]
+    return ~F.exists(F.concat(*lists), F.isnull)
+
+
 def parse_records(logs: DataFrame, n_cat: int = 116) -> DataFrame:
     """(log_file, record_no, cat_ids, cont_ids, cv_mae, train_mae, written_at) per record.
 
-    A record with a feature id that is no number is left out.
+    A record with a feature id that is no number is left out, and isn't numbered.
     """
     text = F.regexp_replace(F.col("content"), "\r\n", "\n")
     lines = F.filter(F.transform(F.split(text, "\n"), lambda s: F.trim(s)),
@@ -55,6 +60,7 @@ def parse_records(logs: DataFrame, n_cat: int = 116) -> DataFrame:
     starts = F.when(n > 0, F.filter(
         F.sequence(F.lit(0), n - 1),
         lambda i: F.get(F.col("nb"), i).rlike(FEATURES_PATTERN)
+        & _has_whole_ids(F.get(F.col("nb"), i))
         & (i + 3 < n)
         & _is_error(F.get(F.col("nb"), i + 1))
         & _is_error(F.get(F.col("nb"), i + 2))
@@ -76,7 +82,7 @@ def parse_records(logs: DataFrame, n_cat: int = 116) -> DataFrame:
         _error_value(F.col("record.cv")).alias("cv_mae"),
         _error_value(F.col("record.train")).alias("train_mae"),
         "written_at",
-    ).where(~F.exists("cat_ids", F.isnull) & ~F.exists("cont_ids", F.isnull))
+    )
 
 
 def import_trial_logs(logs: DataFrame, n_cat: int = 116) -> DataFrame:
