@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabreg.operators import encoding, profile, sampling
+from tabreg.operators import encoding, profile, redundancy, sampling
 from tabreg.operators.vocabulary import ALPHABETICAL, FREQUENCY, vocabulary
 from tabreg.session import work_path
 from tabreg.sources.tables import claim_score, claim_train
@@ -53,7 +53,7 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def approx_category_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog estimate of each column's distinct values in both tables."""
+    """Sketch-based estimate of each column's distinct values in both tables."""
     return profile.approx_category_cardinality(_both(spark, folder))
 
 
@@ -149,3 +149,8 @@ def assign_folds(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 def tail_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The last tenth of labelled ids, in id order, held out."""
     return sampling.tail_holdout(claim_train(spark, folder))
+
+
+def feature_redundancy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each claim column repeats another, for all pairs: what a search can leave out."""
+    return redundancy.feature_redundancy(claim_train(spark, folder))
