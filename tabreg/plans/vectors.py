@@ -3,12 +3,16 @@ stages applied to claim columns."""
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.operators import features as V
+from tabreg.operators.claims import distinct_claims
 from tabreg.operators.encoding import bucketize
+from tabreg.operators.expressions import ExpressionEstimator, ExpressionTransformer
 from tabreg.operators.transformers import ColumnTransformer, FittedTransformer, chain_stages
+from tabreg.session import work_path
 from tabreg.sources.tables import claim_score, claim_train
 from tabreg.spec import CLAIMS
 
@@ -75,3 +79,26 @@ def fitted_transformer(spark: SparkSession, folder: str) -> DataFrame:
                               func=lambda c, state: c / state)
     out, _ = chain_stages(claim_train(spark, folder), [stage])
     return out.select("id", "loss", "loss_scaled")
+
+
+def bucket_chain(k: int = 10) -> Pipeline:
+    """Two steps on the continuous columns: medians in place of nulls, then buckets."""
+    columns = list(CLAIMS.continuous)
+    filled, buckets = ([f"{c}_{step}" for c in columns] for step in ("filled", "bucket"))
+    return Pipeline(stages=[
+        ExpressionEstimator(inputCols=columns, outputCols=filled, reducer="coalesce(percentile(x, 0.5), 0.0)",
+                            expression="coalesce(x, state)"),
+        ExpressionTransformer(inputCols=filled, outputCols=buckets, expression="cast(x * k as int)", constants={"k": k})])
+
+
+def saved_stage_chain(spark: SparkSession, folder: str, k: int = 10, path: str | None = None) -> DataFrame:
+    """Fit the bucket chain on labelled claims, save it, and apply the saved copy to unlabelled
+    ones in a session that shares nothing with this one but the files: id, buckets."""
+    path = path or work_path(spark, "stage-chain")
+    bucket_chain(k).fit(distinct_claims(claim_train(spark, folder))).write().save(f"{path}/model")
+    fresh = spark.newSession()
+    loaded = PipelineModel.read().session(fresh).load(f"{path}/model")
+    buckets = F.array(*[F.col(f"{c}_bucket") for c in CLAIMS.continuous]).alias("buckets")
+    rows = loaded.transform(distinct_claims(claim_score(fresh, folder)))
+    rows.select(F.col("id").cast("bigint").alias("id"), buckets).write.parquet(f"{path}/buckets")
+    return spark.read.parquet(f"{path}/buckets")

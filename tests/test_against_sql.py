@@ -59,6 +59,7 @@ JOBS = {
     "slice_vector": vectors.slice_vector,
     "concat_vectors": vectors.concat_vectors,
     "index_vector": vectors.index_vector,
+    "saved_stage_chain": vectors.saved_stage_chain,
     "encode_claims_snapshot": modelling.encode_claims_snapshot,
     "snapshot_roundtrip": modelling.snapshot_roundtrip,
     "write_predictions": modelling.write_predictions,
