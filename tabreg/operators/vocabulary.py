@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.operators.claims import distinct_claims, long_categories
+from tabreg.session import checkpoint_dir
 from tabreg.spec import CLAIMS, TableSpec
 
 ALPHABETICAL = "alphabetical"
@@ -69,20 +70,21 @@ def number_values(values: DataFrame, order: str = ALPHABETICAL) -> DataFrame:
     return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def number_sorted_values(values: DataFrame) -> DataFrame:
-    """The same codes as ``number_values`` by value, for columns of any number of values.
+def number_sorted_values(values: DataFrame, order: tuple[str | Column, ...] = ("value",)) -> DataFrame:
+    """Values of each feature numbered from 0 by ``order``, for columns of any number of values.
 
     The values are sorted across the cluster and kept; a code is the position within the
     sorted piece plus the feature's values in the pieces before it.
     """
-    pieces = (values.repartitionByRange("feature", "value")
+    checkpoint_dir(values.sparkSession)
+    pieces = (values.repartitionByRange("feature", *order)
               .withColumn("piece", F.spark_partition_id()).checkpoint())
     before = Window.partitionBy("feature").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = pieces.groupBy("feature", "piece").count().select(
         "feature", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy("feature", "piece").orderBy("value"))
+    place = F.row_number().over(Window.partitionBy("feature", "piece").orderBy(*order))
     return pieces.withColumn("place", place).join(starts, ["feature", "piece"]).select(
-        "feature", "value", (F.col("start") + F.col("place") - 1).cast("int").alias("code"))
+        *values.columns, (F.col("start") + F.col("place") - 1).cast("int").alias("code"))
 
 
 def vocabulary(df: DataFrame, spec: TableSpec = CLAIMS, order: str = ALPHABETICAL,

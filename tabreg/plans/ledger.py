@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.operators import surrogate, trials
-from tabreg.session import work_path
+from tabreg.session import list_dir, path_exists, work_path
 from tabreg.sources import trial_logs as logs
-from tabreg.sources.ledger import TrialLedger, ledger_view, read_trials as read_experiment
+from tabreg.sources.ledger import KEY, TrialLedger, ledger_view, read_trials as read_experiment
 from tabreg.sources.tables import trial_ledger, trial_logs
 
 # The default search experiment: forests of 4 trees of depth 14 on subsets of 117
@@ -161,3 +163,23 @@ def surrogate_predict(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well earlier days' trials predicted each day's CV errors, per experiment."""
     return surrogate.surrogate_backtest(trial_ledger(spark, folder))
+
+
+def surrogate_convergence(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Which subset each search's surrogate proposes day by day, and how much that changes.
+
+    ``store`` keeps the daily sums and the keys of the trials in them. Only trials that it does
+    not hold yet are read in full and summed; a run that stops halfway adds nothing.
+    """
+    store = store or work_path(spark, "surrogate-sums")
+    trials = trial_ledger(spark, folder)
+    done = [f"{store}/{name}" for name in list_dir(spark, store) if path_exists(spark, f"{store}/{name}/sums/_SUCCESS")]
+    if done:
+        known = spark.read.parquet(*[f"{path}/keys" for path in done])
+        trials = trials.join(known, KEY, "left_anti")
+    batch = f"{store}/{uuid.uuid4().hex[:12]}"
+    # The keys come first: a batch counts once its sums are complete.
+    trials.select(KEY).distinct().write.parquet(f"{batch}/keys")
+    new = spark.read.parquet(f"{batch}/keys")
+    surrogate.new_daily_sums(trials.join(new, KEY, "left_semi")).write.parquet(f"{batch}/sums")
+    return surrogate.surrogate_convergence(spark.read.parquet(*[f"{path}/sums" for path in [*done, batch]]))

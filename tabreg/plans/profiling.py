@@ -6,9 +6,10 @@ Each job takes a session and the folder holding the tables and returns a DataFra
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabreg.operators import encoding, profile, redundancy, sampling
-from tabreg.operators.vocabulary import ALPHABETICAL, FREQUENCY, vocabulary
+from tabreg.operators.vocabulary import distinct_values, number_sorted_values, value_counts
 from tabreg.session import work_path
 from tabreg.sources.tables import claim_score, claim_train
 
@@ -89,14 +90,13 @@ def category_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_alphabetical(spark: SparkSession, folder: str) -> DataFrame:
     """Training values of each column coded from 0 in string order."""
-    return vocabulary(claim_train(spark, folder), order=ALPHABETICAL, with_counts=False) \
-        .select("feature", "value", "code")
+    return number_sorted_values(distinct_values(claim_train(spark, folder))).select("feature", "value", "code")
 
 
 def vocabulary_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Training values of each column coded from 0, most frequent first."""
-    return vocabulary(claim_train(spark, folder), order=FREQUENCY).select(
-        "feature", "value", "n", "code")
+    counts = value_counts(claim_train(spark, folder))
+    return number_sorted_values(counts, (F.desc("n"), "value")).select("feature", "value", "n", "code")
 
 
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
