@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.session import work_path
-from tabreg.sources import delivery
+from tabreg.sources import claim_store, delivery
 from tabreg.sources.tables import claim_lines
 from tabreg.spec import CLAIMS
 
@@ -75,3 +75,12 @@ def ingest_claim_files(spark: SparkSession, labelled: str, unlabelled: str,
         quarantine.write.parquet(f"{out}/quarantine/kind={kind}")
     return spark.read.parquet(f"{out}/claims").select(
         F.col("kind").cast("string").alias("kind"), "id", "cats", "conts", "loss")
+
+
+def grow_claim_table(spark: SparkSession, folder: str, store: str | None = None,
+                     part_width: int = claim_store.PART_WIDTH) -> DataFrame:
+    """Merge each day's delivered lines into the claim table under ``store`` (a new folder by
+    default); one row for each day, with the claims it added. A later call on the same store
+    merges only days that are new or got more lines."""
+    store = store or work_path(spark, "claims")
+    return claim_store.merge_lines(spark, store, claim_lines(spark, folder), part_width)

@@ -51,6 +51,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def written_at(spark: SparkSession, path: str) -> float | None:
+    """When a file was written, in seconds since 1970; None if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return fs.getFileStatus(hpath).getModificationTime() / 1000 if fs.exists(hpath) else None
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty if it does not exist."""
     fs, hpath = _file_system(spark, path)

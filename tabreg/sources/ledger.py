@@ -12,13 +12,14 @@ now and then by ``TrialLedger.compact`` (see ``compaction``).
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabreg.functions.subsets import normalized
-from tabreg.session import path_exists
+from tabreg.session import list_dir, path_exists
 from tabreg.sources import compaction
 
 KEY = ["experiment", "source", "trial_id"]
@@ -130,6 +131,25 @@ class TrialLedger:
         return 1 if top is None else int(top) + 1
 
 
+class SharedLedger(TrialLedger):
+    """A ledger to which several writers append at the same time, each in a folder of its own.
+
+    Everyone reads the trials of all writers. Two Spark writes into one folder would disturb
+    each other, so no folder has two writers.
+    """
+
+    _FOLDER = "writer-"
+
+    def __init__(self, spark: SparkSession, root: str, writer: str, base: list[str] | None = None):
+        super().__init__(spark, f"{root.rstrip('/')}/{self._FOLDER}{quote(writer, safe='')}", base)
+        self.root = root.rstrip("/")
+
+    def _store_df(self) -> DataFrame | None:
+        stores = [name for name in list_dir(self.spark, self.root) if name.startswith(self._FOLDER)]
+        held = [compaction.current_rows(self.spark, f"{self.root}/{name}", STORED_SCHEMA) for name in stores]
+        return reduce(DataFrame.unionByName, held) if held else None
+
+
 def read_trials(ledger: DataFrame, experiment: str) -> DataFrame:
     """One experiment's trials, one row per (source, trial_id), features sorted."""
     return (unique_trials(ledger.where(F.col("experiment") == F.lit(experiment)))

@@ -40,6 +40,7 @@ JOBS = {
     "quarantine_malformed_lines": delivery.quarantine_malformed_lines,
     "delivery_row_counts": delivery.delivery_row_counts,
     "ingest_claim_lines": delivery.ingest_claim_lines,
+    "grow_claim_table": delivery.grow_claim_table,
     "removed_features": ledger.removed_features,
     "subset_to_mask": ledger.subset_to_mask,
     "mask_to_subset": ledger.mask_to_subset,
