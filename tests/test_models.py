@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from tabreg.operators.claims import labelled
 from tabreg.plans import modelling, profiling
 from tabreg.plans import models as M
@@ -147,3 +148,16 @@ def test_feature_importances_form_a_ranking(spark, sf):
     by_rank = sorted(rows, key=lambda r: r.rank)
     assert all(a.importance >= b.importance for a, b in zip(by_rank, by_rank[1:]))
     assert by_rank[0].importance > 0
+
+
+def test_rows_are_laid_out_for_fits_in_few_partitions(spark):
+    train, before = claim_train(spark, data_dir("sf0.001")), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        frame = M.training_frame(train, M.ClaimFeatures.fit(train))
+        assert frame.select(F.spark_partition_id()).distinct().count() == M.FEWEST_PARTITIONS
+        frame.unpersist()
+        assert M.fit_partitions(spark, 20_000_000) == 40
+        assert M.fit_partitions(spark, 10**9) == 100
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
