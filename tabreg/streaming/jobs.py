@@ -24,17 +24,25 @@ from tabreg.sources.ledger import KEY
 from tabreg.sources.tables import CLAIM_LINES, CLAIM_SCORE, CLAIM_TRAIN, TRIAL_LEDGER, table_path
 
 
+#: Bytes of new files that a micro-batch reads, at most.
+BATCH_BYTES = 256 * 1024**2
+
+
 def table_stream(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a stream of its files (schema taken from the table).
 
     The table may be a single file or a folder of part files; files arriving later are
-    picked up by the next trigger.
+    picked up by the next trigger. A trigger takes files up to ``BATCH_BYTES``, or as many as are
+    named: each costs planning, state and task reports however little it reads.
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path_is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

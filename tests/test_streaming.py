@@ -70,3 +70,10 @@ def test_restarted_scoring_uses_the_saved_model(spark, scratch, monkeypatch):
     monkeypatch.setattr(jobs, "fit_scoring_model", None)
     again = jobs.stream_score_claims(spark, folder, out=f"{scratch}/s").collect()
     assert sorted(first) == sorted(again)
+
+
+def test_small_files_share_a_micro_batch(spark, sf, scratch):
+    trial_ledger(spark, sf).repartition(6).write.parquet(f"{scratch}/src/trial_ledger.parquet")
+    got = jobs.stream_best_trial_per_experiment(spark, f"{scratch}/src", out=f"{scratch}/b")
+    assert sorted(got.collect()) == sorted(jobs.stream_best_trial_per_experiment(spark, sf, out=f"{scratch}/one").collect())
+    assert spark.read.parquet(f"{scratch}/b/best").select("batch").distinct().count() == 1
