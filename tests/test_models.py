@@ -161,3 +161,18 @@ def test_rows_are_laid_out_for_fits_in_few_partitions(spark):
         assert M.fit_partitions(spark, 10**9) == 100
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_cross_validation_reads_its_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        reads.add(1)
+        return float(x)
+
+    value = F.udf(counted, "double").asNondeterministic()
+    frame = spark.range(90).select((F.col("id") * 2.0).alias("label"), (F.col("id") % 3).alias("fold"),
+                                   value("id").alias("f0"))
+    result = M.cross_validate(frame, [0], M.tree_estimator(depth=2))
+    assert reads.value == 90 and result.train_mae > 0
+    assert M.mae(result.model.transform(frame)) == pytest.approx(result.train_mae)
