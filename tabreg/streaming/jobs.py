@@ -26,6 +26,8 @@ from tabreg.sources.tables import CLAIM_LINES, CLAIM_SCORE, CLAIM_TRAIN, TRIAL_L
 
 #: Bytes of new files that a micro-batch reads, at most.
 BATCH_BYTES = 256 * 1024**2
+#: Numbers of an experiment's trials that one file of the streamed ledger covers.
+TRIALS_PER_FILE = 100_000
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
@@ -108,7 +110,10 @@ def ledger_stream(records: DataFrame) -> DataFrame:
 def stream_append_trials(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Append streamed trial records to a ledger partitioned by experiment, once per key."""
     out = out or work_path(spark, "stream-ledger")
-    writer = (ledger_stream(table_stream(spark, folder, TRIAL_LEDGER)).writeStream
+    # Trials come together by experiment and range of numbers, or every task would write a file for each experiment.
+    trials = ledger_stream(table_stream(spark, folder, TRIAL_LEDGER)).repartition(
+        "experiment", F.floor(F.col("trial_id") / TRIALS_PER_FILE))
+    writer = (trials.writeStream
               .format("parquet").partitionBy("experiment").option("path", f"{out}/ledger")
               .outputMode("append"))
     _run(writer, f"{out}/_checkpoint")

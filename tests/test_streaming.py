@@ -77,3 +77,8 @@ def test_small_files_share_a_micro_batch(spark, sf, scratch):
     got = jobs.stream_best_trial_per_experiment(spark, f"{scratch}/src", out=f"{scratch}/b")
     assert sorted(got.collect()) == sorted(jobs.stream_best_trial_per_experiment(spark, sf, out=f"{scratch}/one").collect())
     assert spark.read.parquet(f"{scratch}/b/best").select("batch").distinct().count() == 1
+
+
+def test_streamed_trials_of_an_experiment_share_a_file(spark, sf, scratch):
+    rows = jobs.stream_append_trials(spark, sf, scratch)
+    assert len(rows.inputFiles()) == rows.select("experiment").distinct().count()
