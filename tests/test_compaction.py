@@ -122,3 +122,13 @@ def test_of_two_compactions_one_is_published(ledger, monkeypatch):
     with pytest.raises(RuntimeError, match="meanwhile"):
         ledger.compact()
     assert keys(ledger) == ALL
+
+
+def test_an_append_writes_one_file_for_each_experiment(spark, scratch):
+    batch = spark.range(400).selectExpr("concat('e', id % 4) AS experiment", "'s' AS source", "id AS trial_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with many rows
+    try:
+        ledger = TrialLedger(spark, f"{scratch}/store")
+        assert ledger.append(batch) == 400 and len(ledger.rows().inputFiles()) == 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
