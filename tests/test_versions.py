@@ -70,3 +70,10 @@ def test_sums_of_batches_add_up(spark):
     added = surrogate.surrogate_convergence(parts[0].union(parts[1]))
     assert {(r.experiment, r.day): r.features for r in whole.collect()} == {
         (r.experiment, r.day): r.features for r in added.collect()}
+
+
+def test_daily_sums_are_stored_packed(spark, sf):
+    sums = surrogate.new_daily_sums(spark.read.parquet(f"{sf}/trial_ledger.parquet"))
+    full = 8 * (2 + 2 * surrogate.WIDTH + surrogate.WIDTH**2)
+    assert sums.agg({"sums": "count"}).first()[0] > 100
+    assert sums.selectExpr("avg(length(sums))").first()[0] < full / 10
