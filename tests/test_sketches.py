@@ -43,3 +43,15 @@ def test_exact_median_on_many_rows(spark):
     assert median(df, "v") == (300_001, 150_000)
     assert kth_smallest(df, "v", [1, 2], max_candidates=1000) == [0, 1]
     assert kth_smallest(df, "v", [250_000], max_candidates=1000) == [249_999]
+
+
+def test_category_values_are_listed_by_compiled_passes(spark):
+    train = claim_train(spark, data_dir("sf0.001"))
+    values = distinct_values(train)
+    scans = values._jdf.queryExecution().sparkPlan().collectLeaves()
+    most = int(spark.conf.get("spark.sql.codegen.maxFields"))
+    assert all(scans.apply(i).output().size() <= most for i in range(scans.size()))
+    rows = train.toPandas()
+    want = {(c, v) for c in rows if c.startswith("cat") for v in rows[c].fillna("").unique()}
+    got = [tuple(r) for r in values.collect()]
+    assert len(got) == len(want) and set(got) == want
