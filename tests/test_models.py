@@ -157,7 +157,9 @@ def test_rows_are_laid_out_for_fits_in_few_partitions(spark):
         frame = M.training_frame(train, M.ClaimFeatures.fit(train))
         assert frame.select(F.spark_partition_id()).distinct().count() == M.FEWEST_PARTITIONS
         frame.unpersist()
-        assert M.fit_partitions(spark, 20_000_000) == 40
+        assert M.fit_partitions(spark, 3_000_000) == 6
+        assert M.fit_partitions(spark, 20_000_000) == 12
+        assert M.fit_partitions(spark, 60_000_000) == 30
         assert M.fit_partitions(spark, 10**9) == 100
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
