@@ -143,6 +143,9 @@ def test_depth_sweep_skips_recorded_depths(spark, scratch):
               search.depth_sweep(spark, folder, depths=(3, 5, 7), store=store, source="other").collect()}
     assert TrialLedger(spark, store).rows().count() == 3
     assert second[3].cv_mae == first[3].cv_mae and second[5].cv_mae == first[5].cv_mae
+    recorded = TrialLedger(spark, store).rows().select("source", "trial_id", "params.max_depth", "cv_mae").collect()
+    assert sorted(map(tuple, recorded)) == [
+        ("depth_sweep", 1, 3, first[3].cv_mae), ("depth_sweep", 2, 5, first[5].cv_mae), ("other", 1, 7, second[7].cv_mae)]
 
 
 def test_compare_subsets_shares_folds(spark):
